@@ -10,9 +10,14 @@ line breaks survive (such files are read whole by one task each).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Spark's reader maps a quoted empty field to its emptyValue and then treats it
+# as NULL when that equals nullValue; reading quoted empties as this private-use
+# character first keeps the empty string apart from NULL.
+_EMPTY_MARK = "\ue000"
 
 _WRITE_OPTIONS = {
     "header": "false",
@@ -52,5 +57,13 @@ def scan_csv_records(spark: SparkSession, path: str, schema: StructType, multili
     string.  Pass ``multiline=False`` for large files without quoted line
     breaks so Spark can split them across tasks.
     """
-    options = dict(_READ_OPTIONS, multiLine=str(multiline).lower(), nullValue="", emptyValue="")
-    return spark.read.options(**options).schema(schema).csv(path)
+    options = dict(_READ_OPTIONS, multiLine=str(multiline).lower(), nullValue="", emptyValue=_EMPTY_MARK)
+    raw = spark.read.options(**options).schema(schema).csv(path)
+    return raw.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
