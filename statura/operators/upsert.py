@@ -21,10 +21,12 @@ def upsert_first(
 ) -> DataFrame:
     """Merge ``updates`` into the table at ``table_path`` keeping the first row per key.
 
-    Returns the new current version as read back from storage.
+    With ``version`` given, the merge starts from the latest version below it,
+    so writing the same version twice is idempotent.  Returns the written
+    version as read back from storage.
     """
     spark = updates.sparkSession
-    current = snapshot.read_current(spark, table_path)
+    current = snapshot.read_current(spark, table_path) if version is None else snapshot.read_before(spark, table_path, version)
     incoming = updates.select(*keys, *columns)
     combined = incoming if current is None else current.select(*keys, *columns).unionByName(incoming)
     written = snapshot.write_version(first_per_key(combined, keys, order, columns), table_path, version)

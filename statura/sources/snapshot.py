@@ -56,6 +56,19 @@ def read_current(spark: SparkSession, path: str, schema=None) -> DataFrame | Non
     return reader.parquet(version_path(path, version))
 
 
+def read_before(spark: SparkSession, path: str, version: int, schema=None) -> DataFrame | None:
+    """The latest committed version numbered below ``version``, or None.
+
+    A replayed write of version v rebuilds it from the versions before v, so
+    replays give the same table as the first attempt.
+    """
+    earlier = [v for v in committed_versions(spark, path) if v < version]
+    if not earlier:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(version_path(path, earlier[-1]))
+
+
 def write_version(df: DataFrame, path: str, version: int | None = None) -> int:
     """Write ``df`` as a new version (the next number unless given) and return it."""
     spark = df.sparkSession
