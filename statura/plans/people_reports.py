@@ -49,13 +49,15 @@ SELECT count(height) AS n, CAST(sum(height) AS BIGINT) AS total,
 FROM people
 """
 
-_TALLEST_FIRST = [F.col("height").desc_nulls_last(), F.col("id").asc_nulls_last(), F.col("measured_at").asc_nulls_last()]
+def _tallest_first() -> list:
+    """Height descending, then id, then measured_at ascending (NULL last)."""
+    return [F.col("height").desc_nulls_last(), F.col("id").asc_nulls_last(), F.col("measured_at").asc_nulls_last()]
 
 
 def tallest_people_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k highest measurements, ties by id then measured_at, ranked 1..k."""
     rows = _people(spark, data_dir, "id", "gender", "height", "measured_at").where(F.col("height").isNotNull())
-    top = ordering.top_k(rows, _TALLEST_FIRST, k)
+    top = ordering.top_k(rows, _tallest_first(), k)
     return top.select(F.col("rank").cast("int"), "id", "gender", "height", "measured_at")
 
 
@@ -70,7 +72,7 @@ ORDER BY height DESC, id, measured_at NULLS LAST LIMIT 10
 def tallest_by_gender_top_k(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The k highest measurements within each gender value, ranked 1..k."""
     rows = _people(spark, data_dir, "id", "gender", "height", "measured_at").where(F.col("height").isNotNull())
-    top = ordering.top_k_per_group(rows, ["gender"], _TALLEST_FIRST, k)
+    top = ordering.top_k_per_group(rows, ["gender"], _tallest_first(), k)
     return top.select("gender", F.col("rank").cast("int"), "id", "height", "measured_at")
 
 

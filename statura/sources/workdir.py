@@ -8,15 +8,24 @@ it, so runs never overwrite each other and nothing has to be deleted.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; fails when none is configured."""
+    """The cluster's shared checkpoint folder.
+
+    When none is configured and the master is local (one machine, so a local
+    folder is shared by every executor), a new temporary folder is set as the
+    checkpoint folder; on a cluster a missing setting is an error.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="statura-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or call "

@@ -3,8 +3,8 @@
 A reading may be delivered several times; copies share everything but
 ``received_at``.  Jobs whose output does not include ``received_at`` drop
 repeats with Spark's own streaming deduplication on ``reading_id`` (any copy
-gives the same values).  ``first_deliveries`` keeps exactly the earliest
-copy, which needs a custom stateful step.
+gives the same values); ``dedup_readings`` keeps exactly the earliest copy
+with a streaming aggregation.  All state lives in Spark's state store.
 
 Deduplication state holds every reading id seen, which keeps results exact
 however late a repeat arrives; on large clusters use the RocksDB state store
@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from statura.functions.times import MICROS_PER_HOUR, micros_between, utc_hour_start
 from statura.operators.latest import Order
@@ -24,41 +23,36 @@ from statura.sources import snapshot
 from statura.streaming.common import batch_folder
 
 
-def first_deliveries(readings: DataFrame) -> DataFrame:
-    """The first delivery (earliest received_at) of each reading, emitted once.
-
-    State per reading id is one flag; within a micro-batch the earliest copy
-    is chosen, and later batches drop the id.
+def dedup_readings(readings: DataFrame, out_dir: str, checkpoint_dir: str):
+    """Writer that appends each reading once, as its earliest delivery, to ``out_dir``.
+
+    A streaming aggregation per reading_id keeps the earliest copy seen so
+    far (``min_by`` on received_at) and the first and last batch timestamps
+    in which the id appeared.  In update mode each micro-batch emits the ids
+    it touched; those whose first and last timestamps are equal are new in
+    this batch and are appended, so later deliveries are never written.
+    Batch timestamps increase from batch to batch (each is taken when the
+    batch is planned, after the previous one finished) and are replayed from
+    the offset log after a restart; each batch writes its own folder, so a
+    replayed batch rewrites rather than duplicates its rows.
     """
-    out_schema = readings.schema
-
-    def first(key, batches, state):
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        best = None
-        for pdf in batches:
-            cand = pdf.loc[[pdf["received_at"].idxmin()]]
-            if best is None or cand["received_at"].iloc[0] < best["received_at"].iloc[0]:
-                best = cand
-        state.update((True,))
-        yield best
-
-    return readings.groupBy("reading_id").applyInPandasWithState(
-        first, out_schema, "seen BOOLEAN", "append", GroupStateTimeout.NoTimeout
+    cols = [c for c in readings.columns if c != "reading_id"]
+    state = (
+        readings.withColumn("_t", F.current_timestamp())
+        .groupBy("reading_id")
+        .agg(F.min_by(F.struct(*cols), "received_at").alias("_first"), F.min("_t").alias("_t0"), F.max("_t").alias("_t1"))
     )
 
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("_t0") == F.col("_t1")).select("reading_id", "_first.*")
+        new.write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
 
-def dedup_readings(readings: DataFrame, out_dir: str, checkpoint_dir: str):
-    """Writer that appends each reading once, its earliest delivery, to a Parquet folder."""
-    return (
-        first_deliveries(readings)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint_dir)
-        .option("path", out_dir)
-    )
+    return state.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(append_new)
+
+
+def read_deduped(spark, out_dir: str, schema) -> DataFrame:
+    """The deduplicated readings written by ``dedup_readings``."""
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(out_dir)
 
 
 def tall_alerts(readings: DataFrame, out_dir: str, checkpoint_dir: str, threshold: int = 200):
