@@ -23,31 +23,51 @@ from statura.sources import snapshot
 from statura.streaming.common import batch_folder
 
 
-def dedup_readings(readings: DataFrame, out_dir: str, checkpoint_dir: str):
-    """Writer that appends each reading once, as its earliest delivery, to ``out_dir``.
-
-    A streaming aggregation per reading_id keeps the earliest copy seen so
-    far (``min_by`` on received_at) and the first and last batch timestamps
-    in which the id appeared.  In update mode each micro-batch emits the ids
-    it touched; those whose first and last timestamps are equal are new in
-    this batch and are appended, so later deliveries are never written.
-    Batch timestamps increase from batch to batch (each is taken when the
-    batch is planned, after the previous one finished) and are replayed from
-    the offset log after a restart; each batch writes its own folder, so a
-    replayed batch rewrites rather than duplicates its rows.
+def first_delivery_updates(readings: DataFrame) -> DataFrame:
+    """Per reading_id: its earliest copy so far and when the id was first and last seen.
+
+    A streaming aggregation keeps, per id, the earliest copy (``min_by`` on
+    received_at), the first and last batch timestamps in which the id
+    appeared and the latest arrival time.  Run in update mode, each
+    micro-batch emits the ids it touched; ``new_first_deliveries`` keeps those
+    seen for the first time.  Batch timestamps increase from batch to batch
+    (each is taken when the batch is planned, after the previous one
+    finished) and are replayed from the offset log after a restart.
     """
     cols = [c for c in readings.columns if c != "reading_id"]
-    state = (
+    return (
         readings.withColumn("_t", F.current_timestamp())
         .groupBy("reading_id")
-        .agg(F.min_by(F.struct(*cols), "received_at").alias("_first"), F.min("_t").alias("_t0"), F.max("_t").alias("_t1"))
+        .agg(
+            F.min_by(F.struct(*cols), "received_at").alias("_first"),
+            F.min("_t").alias("_t0"),
+            F.max("_t").alias("_t1"),
+            F.max("received_at").alias("_arrived"),
+        )
     )
 
+
+def new_first_deliveries(batch: DataFrame) -> DataFrame:
+    """From one micro-batch of ``first_delivery_updates``: readings new in it, as their first copy."""
+    return batch.where(F.col("_t0") == F.col("_t1")).select("reading_id", "_first.*")
+
+
+def dedup_readings(readings: DataFrame, out_dir: str, checkpoint_dir: str):
+    """Writer that appends each reading once, as its earliest delivery, to ``out_dir``.
+
+    Each micro-batch writes its own folder, so a replayed batch rewrites
+    rather than duplicates its rows.
+    """
+
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("_t0") == F.col("_t1")).select("reading_id", "_first.*")
-        new.write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
+        new_first_deliveries(batch).write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
 
-    return state.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(append_new)
+    return (
+        first_delivery_updates(readings)
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(append_new)
+    )
 
 
 def read_deduped(spark, out_dir: str, schema) -> DataFrame:
@@ -115,51 +135,58 @@ WINDOW_COLUMNS = "window_start TIMESTAMP, gender STRING, n BIGINT, total BIGINT,
 def hourly_stats(readings: DataFrame, out_dir: str, state_dir: str, late_dir: str, checkpoint_dir: str, lateness_s: int = 7200):
     """Writer of hourly event-time statistics per gender, appending each window once it is final.
 
-    A reading is late, and goes to the side output instead of the windows,
-    when it arrives more than ``lateness_s`` after it was measured.  Files
-    arrive in received_at order, so once the newest arrival is ``t`` no
-    future on-time reading can fall before ``t - lateness``: windows ending
-    by then are final and appended; open windows stay in a versioned state
-    table.  ``flush_open_windows`` closes the rest at the end of input.
+    Only the first delivery of a reading counts.  It is late, and goes to the
+    side output instead of the windows, when it arrived more than
+    ``lateness_s`` after it was measured.  Files arrive in received_at order,
+    so once the newest arrival is ``t`` no future on-time reading can fall
+    before ``t - lateness``: windows ending by then are final and appended;
+    open windows stay in a versioned state table keyed by the batch id.
+    ``flush_open_windows`` closes the rest at the end of input.
     """
     lateness = F.lit(lateness_s * 1_000_000)
-    late = micros_between(F.col("measured_at"), F.col("received_at")) > lateness
-    tagged = readings.withColumn("late", late).withColumn("counted", ~late & F.col("height").isNotNull())
-    deduped = tagged.dropDuplicates(["reading_id", "counted", "late"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        # Read the micro-batch once: its rows go to a per-batch folder first.
+        arrivals = batch_folder(f"{state_dir}/arrivals", batch_id)
+        batch.select((F.col("_t0") == F.col("_t1")).alias("_new"), "_arrived", "reading_id", "_first.*").write.mode(
+            "overwrite"
+        ).parquet(arrivals)
+        rows = spark.read.parquet(arrivals)
+        first = rows.where("_new").drop("_new", "_arrived")
+        late = micros_between(F.col("measured_at"), F.col("received_at")) > lateness
+        partial = (
+            first.where(~late & F.col("height").isNotNull())
+            .groupBy(utc_hour_start(F.col("measured_at")).alias("window_start"), "gender")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("height").cast("bigint").alias("total"), F.max("height").alias("highest"))
+        )
+        prev = snapshot.read_before(spark, f"{state_dir}/windows", batch_id)
+        both = partial if prev is None else prev.unionByName(partial)
+        state = both.groupBy("window_start", "gender").agg(
+            F.sum("n").alias("n"), F.sum("total").cast("bigint").alias("total"), F.max("highest").alias("highest")
+        )
+        prev_clock = snapshot.read_before(spark, f"{state_dir}/clock", batch_id)
+        clock_rows = rows.select(F.unix_micros("_arrived").alias("t"))
+        if prev_clock is not None:
+            clock_rows = clock_rows.unionByName(prev_clock.select("t"))
+        clock = clock_rows.agg(F.max("t").alias("t"))
+        watermark = clock.select("t").scalar() - lateness
+        final = F.unix_micros("window_start") + F.lit(MICROS_PER_HOUR) <= watermark
+        state = state.withColumn("final", F.coalesce(final, F.lit(False))).persist()
         try:
-            partial = (
-                batch.where("counted")
-                .groupBy(utc_hour_start(F.col("measured_at")).alias("window_start"), "gender")
-                .agg(F.count(F.lit(1)).alias("n"), F.sum("height").cast("bigint").alias("total"), F.max("height").alias("highest"))
-            )
-            prev = snapshot.read_before(spark, f"{state_dir}/windows", batch_id)
-            both = partial if prev is None else prev.unionByName(partial)
-            state = both.groupBy("window_start", "gender").agg(
-                F.sum("n").alias("n"), F.sum("total").cast("bigint").alias("total"), F.max("highest").alias("highest")
-            )
-            prev_clock = snapshot.read_before(spark, f"{state_dir}/clock", batch_id)
-            clock_rows = batch.select(F.unix_micros("received_at").alias("t"))
-            if prev_clock is not None:
-                clock_rows = clock_rows.unionByName(prev_clock.select("t"))
-            clock = clock_rows.agg(F.max("t").alias("t"))
-            watermark = clock.select("t").scalar() - lateness
-            final = F.unix_micros("window_start") + F.lit(MICROS_PER_HOUR) <= watermark
-            state = state.withColumn("final", F.coalesce(final, F.lit(False))).persist()
             state.where("final").drop("final").write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
-            batch.where("late").select("reading_id", "gender", "height", "measured_at", "received_at").write.mode(
-                "overwrite"
-            ).parquet(batch_folder(late_dir, batch_id))
+            first.where(late).write.mode("overwrite").parquet(batch_folder(late_dir, batch_id))
             snapshot.write_version(state.where(~F.col("final")).drop("final"), f"{state_dir}/windows", batch_id)
             snapshot.write_version(clock, f"{state_dir}/clock", batch_id)
-            state.unpersist()
         finally:
-            batch.unpersist()
+            state.unpersist()
 
-    return deduped.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(process)
+    return (
+        first_delivery_updates(readings)
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(process)
+    )
 
 
 def flush_open_windows(spark, out_dir: str, state_dir: str) -> None:
