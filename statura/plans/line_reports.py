@@ -42,6 +42,9 @@ def _lines(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
 # ---------------------------------------------------------------- means job
 
 
+_SECTIONS_TYPE = "array<struct<section:string,gender:string,n:bigint,total:bigint,mean:double,stdev:double>>"
+
+
 @dataclass(frozen=True)
 class MeansJob:
     """Outputs of the means job: the report, invalid lines and a preview."""
@@ -54,42 +57,50 @@ class MeansJob:
 def means_job(lines: DataFrame, threshold: int = 200, stats_key: str = "M", preview_rows: int = 10) -> MeansJob:
     """Overall and per-key count, total and mean, count >= threshold, and stats of one key.
 
-    All sections derive from one per-key aggregate (n, total, population
-    deviation, threshold count), which Spark computes once and reuses.
+    One scan and one shuffle: a ``rollup`` over the key yields a row per key
+    and a grand-total row, and the grand-total row also carries the
+    threshold count and the statistics of ``stats_key``.  A single NULL-valued
+    sentinel row (ignored by every aggregate) guarantees the grand-total row
+    on empty input.  ``inline`` then turns each rollup row into its report
+    sections.
     """
     parsed = parse_lines(lines)
-    valid = parsed.where("valid")
-    per_key = valid.groupBy("key").agg(
-        F.count("value").alias("n"),
-        F.sum("value").cast("bigint").alias("total"),
-        F.stddev_pop("value").alias("stdev"),
-        F.count_if(F.col("value") >= F.lit(threshold)).alias("at_least"),
+    valid = parsed.where("valid").select("key", "value")
+    sentinel = lines.sparkSession.range(1).select(F.lit(None).cast("string").alias("key"), F.lit(None).cast("int").alias("value"))
+    v, is_key = F.col("value"), F.col("key") == F.lit(stats_key)
+    rolled = valid.unionByName(sentinel).rollup("key").agg(
+        F.count(v).alias("n"),
+        F.sum(v).cast("bigint").alias("total"),
+        F.count_if(v >= F.lit(threshold)).alias("at_least"),
+        F.count(F.when(is_key, v)).alias("k_n"),
+        F.sum(F.when(is_key, v)).cast("bigint").alias("k_total"),
+        F.stddev_pop(F.when(is_key, v)).alias("k_stdev"),
+        F.grouping("key").alias("_all"),
     )
-    null_str = F.lit(None).cast("string")
-    null_dbl = F.lit(None).cast("double")
-    null_big = F.lit(None).cast("bigint")
+
+    def section(name, gender, n, total, mean, stdev):
+        return F.struct(
+            F.lit(name).alias("section"),
+            gender.cast("string").alias("gender"),
+            n.cast("bigint").alias("n"),
+            total.cast("bigint").alias("total"),
+            mean.cast("double").alias("mean"),
+            stdev.cast("double").alias("stdev"),
+        )
+
+    none = F.lit(None)
     mean = F.try_divide(F.col("total").cast("double"), F.col("n"))
-    overall = per_key.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"), F.sum("total").cast("bigint").alias("total")
-    ).select(F.lit("all").alias("section"), null_str.alias("gender"), "n", "total", mean.alias("mean"), null_dbl.alias("stdev"))
-    by_key = per_key.select(
-        F.lit("by_gender").alias("section"), F.col("key").alias("gender"), "n", "total", mean.alias("mean"), null_dbl.alias("stdev")
-    )
-    at_least = per_key.agg(F.coalesce(F.sum("at_least"), F.lit(0)).cast("bigint").alias("n")).select(
-        F.lit(f"at_least_{threshold}").alias("section"), null_str.alias("gender"), "n", null_big.alias("total"),
-        null_dbl.alias("mean"), null_dbl.alias("stdev"),
-    )
-    one_key = per_key.where(F.col("key") == F.lit(stats_key)).agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"),
-        F.sum("total").cast("bigint").alias("total"),
-        F.max("stdev").alias("stdev"),
-    ).select(
-        F.lit(f"stats_{stats_key}").alias("section"), F.lit(stats_key).alias("gender"), "n", null_big.alias("total"),
-        mean.alias("mean"), "stdev",
+    k_mean = F.try_divide(F.col("k_total").cast("double"), F.col("k_n"))
+    overall = F.array(
+        section("all", none, F.col("n"), F.col("total"), mean, none),
+        section(f"at_least_{threshold}", none, F.col("at_least"), none, none, none),
+        section(f"stats_{stats_key}", F.lit(stats_key), F.col("k_n"), none, k_mean, F.col("k_stdev")),
     )
-    report = overall.unionByName(by_key).unionByName(at_least).unionByName(one_key)
+    per_key = F.array(section("by_gender", F.col("key"), F.col("n"), F.col("total"), mean, none))
+    sections = F.when(F.col("_all") == 1, overall).when(F.col("n") > 0, per_key).otherwise(F.array().cast(_SECTIONS_TYPE))
+    report = rolled.select(F.inline(sections))
     quarantine = parsed.where(~F.col("valid")).select("src_file", "line_no", "line")
-    preview = valid.orderBy("src_file", "line_no").limit(preview_rows).select("src_file", "line_no", "key", "value")
+    preview = parsed.where("valid").orderBy("src_file", "line_no").limit(preview_rows).select("src_file", "line_no", "key", "value")
     return MeansJob(report, quarantine, preview)
 
 
