@@ -13,9 +13,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from statura.functions.csv_records import record_fields, split_records
 from statura.functions.fields import strict_bigint_unsigned, strict_int
+from statura.sources.split_write import ROWS, read_kind, write_rows_and_quarantine
 from statura.sources.tables import read_table
 from statura.sources.workdir import fresh_dir
 
@@ -81,21 +83,47 @@ def quoted_csv_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFr
 def csv_load(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Good records as (path, record_no, id, gender, height, note), and the quarantine."""
     recs = file_records(parse_files(files))
-    good = recs.where("good").select("path", "record_no", "id", "gender", "height", "note")
-    bad = recs.where(~F.col("good")).select("path", "record_no", "raw")
+    good = recs.where("good").select(*GOOD_COLUMNS)
+    bad = recs.where(~F.col("good")).select(*QUARANTINE_COLUMNS)
     return good, bad
 
 
+GOOD_COLUMNS = ["path", "record_no", "id", "gender", "height", "note"]
+QUARANTINE_COLUMNS = ["path", "record_no", "raw"]
+RECORD_SCHEMA = StructType(
+    [
+        StructField("path", StringType()),
+        StructField("record_no", LongType()),
+        StructField("id", LongType()),
+        StructField("gender", StringType()),
+        StructField("height", IntegerType()),
+        StructField("note", StringType()),
+        StructField("raw", StringType()),
+    ]
+)
+
+
 def quoted_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse every uploaded CSV file into a typed table, quarantining bad records.
 
-    Writes ``<out>/rows`` and ``<out>/quarantine`` and returns the written rows.
+    One pass writes ``<out>/kind=rows`` (typed good records) and
+    ``<out>/kind=quarantine`` (path, record_no and raw text); returns the rows.
     """
-    good, bad = csv_load(read_table(spark, data_dir, FILES, ["path", "content"]))
+    recs = file_records(parse_files(read_table(spark, data_dir, FILES, ["path", "content"])))
+    good = F.col("good")
+    tagged = recs.select(
+        "path",
+        "record_no",
+        F.when(good, F.col("id")).alias("id"),
+        F.when(good, F.col("gender")).alias("gender"),
+        F.when(good, F.col("height")).alias("height"),
+        F.when(good, F.col("note")).alias("note"),
+        F.when(~good, F.col("raw")).alias("raw"),
+        good.alias("_ok"),
+    )
     out = out_dir or fresh_dir(spark, "quoted-csv-load")
-    good.write.mode("errorifexists").parquet(f"{out}/rows")
-    bad.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/rows")
+    write_rows_and_quarantine(tagged, "_ok", out)
+    return read_kind(spark, out, RECORD_SCHEMA, ROWS, GOOD_COLUMNS)
 
 
 def csv_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:

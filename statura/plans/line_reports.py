@@ -16,9 +16,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from statura.functions.fields import failure_reason, line_id, line_key, line_value
 from statura.operators import summary, tokens
+from statura.sources.split_write import ROWS, read_kind, write_rows_and_quarantine
 from statura.sources.tables import read_table
 from statura.sources.text import pair_line, read_text_lines
 from statura.sources.workdir import fresh_dir
@@ -179,29 +181,70 @@ SELECT src_file, key AS gender, CAST(sum(value) AS BIGINT) AS total, count(*) AS
 """
 
 
+def tag_lines(lines: DataFrame) -> DataFrame:
+    """Raw lines with their typed fields and the first rule they break (``reason``, NULL if valid)."""
+    return lines.select(
+        "src_file",
+        "line_no",
+        "line",
+        line_id("line").alias("id"),
+        line_key("line").alias("gender"),
+        line_value("line").alias("height"),
+        failure_reason("line").alias("reason"),
+    )
+
+
 def load_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw lines into typed rows (src_file, line_no, id, gender, height) and a quarantine.
 
     The quarantine holds src_file, line_no, line and the first rule broken.
     """
-    tagged = lines.withColumn("reason", failure_reason("line"))
-    good = tagged.where(F.col("reason").isNull()).select(
-        "src_file", "line_no", line_id("line").alias("id"), line_key("line").alias("gender"), line_value("line").alias("height")
-    )
-    bad = tagged.where(F.col("reason").isNotNull()).select("src_file", "line_no", "line", "reason")
+    tagged = tag_lines(lines)
+    good = tagged.where(F.col("reason").isNull()).select(*LOADED_COLUMNS)
+    bad = tagged.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
     return good, bad
 
 
+LOADED_COLUMNS = ["src_file", "line_no", "id", "gender", "height"]
+QUARANTINE_COLUMNS = ["src_file", "line_no", "line", "reason"]
+TAGGED_SCHEMA = StructType(
+    [
+        StructField("src_file", StringType()),
+        StructField("line_no", LongType()),
+        StructField("line", StringType()),
+        StructField("id", LongType()),
+        StructField("gender", StringType()),
+        StructField("height", IntegerType()),
+        StructField("reason", StringType()),
+    ]
+)
+
+
+def write_loaded_lines(lines: DataFrame, out: str) -> None:
+    """Parse once and write typed rows and quarantined lines as two kinds of one output."""
+    tagged = tag_lines(lines)
+    accepted = F.col("reason").isNull()
+    slim = tagged.select(
+        "src_file",
+        "line_no",
+        F.when(~accepted, F.col("line")).alias("line"),
+        "id",
+        "gender",
+        "height",
+        "reason",
+        accepted.alias("_ok"),
+    )
+    write_rows_and_quarantine(slim, "_ok", out)
+
+
 def height_lines_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load raw lines into a typed table, quarantining lines that fail the strict parse.
 
-    Writes ``<out>/rows`` and ``<out>/quarantine`` and returns the written rows.
+    One pass writes ``<out>/kind=rows`` and ``<out>/kind=quarantine``; returns the rows.
     """
-    good, bad = load_lines(_lines(spark, data_dir, "src_file", "line_no", "line"))
     out = out_dir or fresh_dir(spark, "height-lines-load")
-    good.write.mode("errorifexists").parquet(f"{out}/rows")
-    bad.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/rows")
+    write_loaded_lines(_lines(spark, data_dir, "src_file", "line_no", "line"), out)
+    return read_kind(spark, out, TAGGED_SCHEMA, ROWS, LOADED_COLUMNS)
 
 
 _REASONS_SQL = """

@@ -104,8 +104,8 @@ def test_line_ingest_survives_restart(spark, scratch_dir):
         for f in part:
             spark.createDataFrame(f, LINES_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
         src = landing_stream(spark, landing, LINES_SCHEMA)
-        run_until_drained(line_ingest.ingest_lines(src, f"{scratch_dir}/t", f"{scratch_dir}/q", f"{scratch_dir}/ck"))
-    got = sorted(tuple(r) for r in line_ingest.read_ingested(spark, f"{scratch_dir}/t").collect())
+        run_until_drained(line_ingest.ingest_lines(src, f"{scratch_dir}/out", f"{scratch_dir}/ck"))
+    got = sorted(tuple(r) for r in line_ingest.read_ingested(spark, f"{scratch_dir}/out").collect())
     assert got == [("a.csv", 1, "M", 180), ("a.csv", 3, "F", 160), ("b.csv", 2, "m", 7)]
-    quarantined = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch_dir}/q")
+    quarantined = line_ingest.read_quarantine(spark, f"{scratch_dir}/out")
     assert quarantined.count() == 4 and quarantined.where(F.col("reason") == "few_fields").count() == 1
