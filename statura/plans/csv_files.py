@@ -154,3 +154,17 @@ def csv_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_file.select("path", "records", "good", F.explode(groups).alias("g")).select(
         "path", "g.gender", "records", "good", "g.n", "g.mean"
     )
+
+
+def csv_height_means_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, 64-bit total and mean height per gender over the good records of all CSV files.
+
+    The means job for the CSV intake path: only good records with a height
+    count; gender is the unquoted field verbatim.  Per-file records are
+    exploded inside each file's row and aggregated with a partial
+    aggregation, so no file's records are gathered in one place.
+    """
+    recs = file_records(parse_files(read_table(spark, data_dir, FILES, ["path", "content"])))
+    good = recs.where(F.col("good") & F.col("height").isNotNull())
+    sums = good.groupBy("gender").agg(F.count(F.lit(1)).alias("n"), F.sum("height").cast("bigint").alias("total"))
+    return sums.select("gender", "n", "total", (F.col("total") / F.col("n")).alias("mean"))

@@ -66,3 +66,14 @@ def test_csv_jobs_match_brute_force(spark, data_root, folder, scratch_dir):
 
     got = [(r.path, r.record_no, list(r.fields)) for r in csv_files.quoted_csv_preview(spark, data_dir).collect()]
     assert got == preview
+
+
+def test_csv_means_by_gender(spark, odd_dir):
+    files = [(r.path, r.content) for r in spark.read.parquet(f"{odd_dir}/height_files.parquet").collect()]
+    good = _expected(files)[0]
+    want = defaultdict(list)
+    for r in good:
+        if r[4] is not None:
+            want[r[3]].append(r[4])
+    got = {r.gender: (r.n, r.total, r.mean) for r in csv_files.csv_height_means_by_gender(spark, odd_dir).collect()}
+    assert got == {g: (len(hs), sum(hs), sum(hs) / len(hs)) for g, hs in want.items()}
