@@ -233,28 +233,30 @@ def normal_posterior(
 ) -> DataFrame:
     """P(positive | value) for each integer value in [low, high] from per-class normal fits.
 
-    Priors, means and population deviations come from one global aggregation
-    over ``fit_rows``, attached to the value range as a single struct scalar
-    subquery, so the rows are scanned once and nothing is cross-joined.
+    Priors, means and population deviations come from one global
+    aggregation over ``fit_rows`` (a single row, read once); the value range
+    is then generated by Spark with those numbers as literals.
     """
     k, v = F.col(key), F.col(value).cast("double")
     pos, neg = k == F.lit(positive), k == F.lit(negative)
-    params = fit_rows.where((pos | neg) & (F.col(value) >= low) & (F.col(value) <= high)).agg(
-        F.struct(
+    p = (
+        fit_rows.where((pos | neg) & (F.col(value) >= low) & (F.col(value) <= high))
+        .agg(
             F.count_if(pos).alias("n_pos"),
             F.count_if(neg).alias("n_neg"),
             F.avg(F.when(pos, v)).alias("m_pos"),
             F.stddev_pop(F.when(pos, v)).alias("s_pos"),
             F.avg(F.when(neg, v)).alias("m_neg"),
             F.stddev_pop(F.when(neg, v)).alias("s_neg"),
-        ).alias("p")
+        )
+        .first()
     )
-    p = params.select("p").scalar()
     h = F.col("id").cast("double")
 
-    def log_term(n: Column, m: Column, s: Column) -> Column:
-        z = (h - m) / s
-        return F.log(n.cast("double")) - F.lit(0.5) * z * z - F.log(s)
+    def log_term(n, m, s) -> Column:
+        if not n or m is None or not s:
+            return F.lit(None).cast("double")
+        return F.lit(math.log(n) - math.log(s)) - F.lit(0.5) * ((h - F.lit(m)) / F.lit(s)) ** 2
 
     a = log_term(p["n_pos"], p["m_pos"], p["s_pos"])
     b = log_term(p["n_neg"], p["m_neg"], p["s_neg"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statura.functions.draws import standard_normal
@@ -33,7 +33,12 @@ FROM d LEFT JOIN group_params p ON d.gender = p.gender
 
 
 def population_fit_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observed share, mean and deviation per model gender, with pass flags at five standard errors."""
+    """Observed share, mean and deviation per model gender, with pass flags at five standard errors.
+
+    People rows are scanned once (filtered to the model's genders in the
+    scan); the total N is a window over the per-gender result, which has one
+    row per model gender.
+    """
     params = read_table(spark, data_dir, "group_params", ["gender", "mean", "sd", "share"])
     names = list(load_group_models(params))
     people = read_table(spark, data_dir, "people", ["gender", "height"]).where(
@@ -42,15 +47,17 @@ def population_fit_check(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = people.groupBy("gender").agg(
         F.count(F.lit(1)).alias("n"), F.sum("height").alias("_total"), F.stddev_pop("height").alias("stdev")
     )
-    total = stats.select(F.sum("n")).scalar()
     j = params.withColumnRenamed("mean", "_pm").withColumnRenamed("sd", "_psd").withColumnRenamed("share", "_ps").join(
         stats, "gender", "left"
     )
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
-    share = n / total
+    # One row per model gender, so this window is small by construction.
+    total = F.sum(n).over(Window.partitionBy())
+    j = j.withColumn("_N", total)
+    share = n / F.col("_N")
     mean = F.try_divide(F.col("_total").cast("double"), n)
     has = n > 0
-    share_ok = has & (F.abs(share - F.col("_ps")) <= F.lit(5.0) * F.sqrt(F.col("_ps") * (F.lit(1.0) - F.col("_ps")) / total))
+    share_ok = has & (F.abs(share - F.col("_ps")) <= F.lit(5.0) * F.sqrt(F.col("_ps") * (F.lit(1.0) - F.col("_ps")) / F.col("_N")))
     mean_ok = has & (F.abs(mean - (F.col("_pm") - F.lit(0.5))) <= F.lit(5.0) * F.col("_psd") / F.sqrt(n))
     sd_ok = has & (F.abs(F.col("stdev") - F.col("_psd")) <= F.lit(5.0) * F.col("_psd") / F.sqrt(F.lit(2.0) * n))
     return j.select(
