@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from statura.operators import summary
@@ -58,3 +60,25 @@ def test_upsert_repeat_changes_nothing(spark, odd_dir, scratch_dir):
     readings = spark.read.parquet(f"{odd_dir}/height_readings.parquet")
     again = people_tables.merge_readings(first, people_tables.newest_readings(readings))
     assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
+
+
+def test_uncommitted_versions_are_invisible(spark, scratch_dir):
+    table = f"{scratch_dir}/snap"
+    snapshot.write_version(spark.createDataFrame([(1,)], "x int"), table)
+    # A half-written version: files present, no commit marker.
+    spark.createDataFrame([(2,)], "x int").write.parquet(snapshot.version_path(table, 1))
+    os.remove(snapshot.version_path(table, 1) + "/_SUCCESS")
+    assert snapshot.latest_version(spark, table) == 0
+    assert [r.x for r in snapshot.read_current(spark, table).collect()] == [1]
+    assert snapshot.read_before(spark, table, 0) is None
+
+
+def test_global_positions_over_many_partitions(spark, scratch_dir):
+    from statura.operators.ordering import with_global_position
+
+    df = spark.range(0, 5000, numPartitions=13).select((F.col("id") % 97).alias("v"), F.col("id"))
+    ranked = with_global_position(df, [F.col("v").desc(), F.col("id")], f"{scratch_dir}/stage").collect()
+    order = sorted(ranked, key=lambda r: r["rank"])
+    assert [r["rank"] for r in order] == list(range(1, 5001))
+    keys = [(-r.v, r.id) for r in order]
+    assert keys == sorted(keys)
