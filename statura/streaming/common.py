@@ -31,9 +31,28 @@ def landing_stream(spark: SparkSession, landing_dir: str, schema: StructType, ma
     return reader.parquet(landing_dir)
 
 
-def run_until_drained(writer: DataStreamWriter) -> None:
+def start_query(writer: DataStreamWriter, spark: SparkSession | None = None, state_partitions: int | None = None):
+    """Start a streaming query, optionally fixing its number of state partitions.
+
+    Stateful operators keep ``spark.sql.shuffle.partitions`` partitions of
+    state for the life of a checkpoint (restarts reuse the recorded number),
+    so it is chosen once, at the first start, from the expected state size.
+    The session setting is changed only while the query starts.
+    """
+    if spark is None or state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
+def run_until_drained(writer: DataStreamWriter, spark: SparkSession | None = None, state_partitions: int | None = None) -> None:
     """Process everything available now (in as many batches as the source allows), then stop."""
-    query = writer.trigger(availableNow=True).start()
+    query = start_query(writer.trigger(availableNow=True), spark, state_partitions)
     query.awaitTermination()
 
 
