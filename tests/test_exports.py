@@ -98,3 +98,12 @@ def test_csv_summary_has_a_row_per_file(spark, odd_dir):
     assert summary.select("path").distinct().count() == files.count()
     bad = summary.where((F.col("n") > 0) & (F.abs(F.col("mean")) > 10_000)).count()
     assert bad == 0 and not any(math.isnan(r.mean) for r in summary.where("mean IS NOT NULL").collect())
+
+
+def test_gender_folders_keep_awkward_values(spark, scratch_dir):
+    # Made-up gender values with characters that folder names must escape.
+    values = ["a+b", "x/y", "50%", "k=v", " M", "", None, "é"]
+    rows = [(i, v, 170 + i) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "id long, gender string, height int")
+    got = {r.gender: r.rows for r in exports.split_by_gender(df, f"{scratch_dir}/g").collect()}
+    assert got == {v: 1 for v in values}
