@@ -67,10 +67,12 @@ def means_job(lines: DataFrame, threshold: int = 200, stats_key: str = "M", prev
     sections.
     """
     parsed = parse_lines(lines)
-    valid = parsed.where("valid").select("key", "value")
+    # Invalid lines carry a NULL value, which every aggregate skips; keeping
+    # them (instead of filtering first) lets Spark split each line only once.
+    values = parsed.select("key", "value")
     sentinel = lines.sparkSession.range(1).select(F.lit(None).cast("string").alias("key"), F.lit(None).cast("int").alias("value"))
     v, is_key = F.col("value"), F.col("key") == F.lit(stats_key)
-    rolled = valid.unionByName(sentinel).rollup("key").agg(
+    rolled = values.unionByName(sentinel).rollup("key").agg(
         F.count(v).alias("n"),
         F.sum(v).cast("bigint").alias("total"),
         F.count_if(v >= F.lit(threshold)).alias("at_least"),
@@ -172,8 +174,9 @@ FROM t LEFT JOIN g ON contains(g.line, t.token) GROUP BY token
 
 def file_mean_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mergeable (total, n) of valid values per source file and key."""
-    valid = parse_lines(_lines(spark, data_dir, "src_file", "line")).where("valid")
-    return summary.sum_count_by_key(valid.withColumnRenamed("key", "gender"), ["src_file", "gender"], "value")
+    parsed = parse_lines(_lines(spark, data_dir, "src_file", "line")).withColumnRenamed("key", "gender")
+    # Invalid lines have a NULL value: they add nothing and their groups end with n = 0.
+    return summary.sum_count_by_key(parsed, ["src_file", "gender"], "value").where(F.col("n") > 0)
 
 
 FILE_MEAN_STATES_SQL = _VALID_LINES_SQL + """
