@@ -1,6 +1,6 @@
 """statura: PySpark analytics for tables that pair a category with a numeric measure.
 
-The library reads raw height-survey inputs (text lines, whole quoted CSV files,
+The library reads raw height-measurement inputs (text lines, whole quoted CSV files,
 typed tables and reading streams), validates and parses them with Spark's
 built-in expressions, and computes counts, sums, mergeable means, extremes,
 threshold counts, deviations, quantiles, rankings, upserts and model fits.
