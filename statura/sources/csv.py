@@ -50,14 +50,18 @@ def write_csv_records(df: DataFrame, path: str, mode: str = "errorifexists") ->
     df.write.mode(mode).options(**_WRITE_OPTIONS).csv(path)
 
 
-def scan_csv_records(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
+def scan_csv_records(
+    spark: SparkSession, path: str, schema: StructType, multiline: bool = True, mode: str = "FAILFAST"
+) -> DataFrame:
     """Read headerless quoted CSV with an explicit schema.
 
     An unquoted empty field reads as NULL and a quoted empty field as the empty
     string.  Pass ``multiline=False`` for large files without quoted line
-    breaks so Spark can split them across tasks.
+    breaks so Spark can split them across tasks.  ``mode`` is Spark's
+    malformed-record policy: FAILFAST (default, right for round trips),
+    PERMISSIVE or DROPMALFORMED.
     """
-    options = dict(_READ_OPTIONS, multiLine=str(multiline).lower(), nullValue="", emptyValue=_EMPTY_MARK)
+    options = dict(_READ_OPTIONS, multiLine=str(multiline).lower(), nullValue="", emptyValue=_EMPTY_MARK, mode=mode)
     raw = spark.read.options(**options).schema(schema).csv(path)
     return raw.select(
         *[
