@@ -5,8 +5,8 @@ Every fit first reduces rows to a histogram of distinct values with Spark
 part then runs on that summary, whose size is the number of distinct values,
 not the number of rows:
 
-* ``sigma_clip``: per-group fixed point, one pandas function call per group
-  histogram (``applyInPandas``), all groups in parallel.
+* ``sigma_clip``: per-group fixed point; each round is one Spark
+  aggregation over the histogram joined to a one-row-per-group state.
 * ``two_means``: 1-D k-means rounds, each one Spark aggregation over the
   persisted histogram; only the two centres reach the driver.
 * ``gaussian_mixture``: EM over a histogram whose size is bounded by the
@@ -20,10 +20,10 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
+
+from statura.sources.workdir import shared_root
 
 
 def value_histogram(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -35,50 +35,76 @@ def value_histogram(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 # ------------------------------------------------------------ sigma clipping
 
 
-def sigma_clip(df: DataFrame, key: str, value: str, k: float = 3.0) -> DataFrame:
+def sigma_clip(df: DataFrame, key: str, value: str, k: float = 3.0, max_rounds: int = 1_000) -> DataFrame:
     """Per group: n, mean, stdev (population), rounds and removed after iterative k-sigma clipping.
 
-    A NULL key is a group of its own.  Each group's histogram of distinct
-    values is handled by one pandas call; groups run in parallel.
+    Each pass keeps the values within k deviations of the previous pass's
+    mean, then recomputes mean and deviation; a group stops when a pass
+    drops nothing.  Every round is one Spark aggregation over the persisted
+    per-group histogram joined to a small state table (one row per group,
+    holding each past pass's mean and deviation as bounds).  A round always
+    appends the new bound; when the next round keeps as many values, that
+    bound dropped nothing and the group is done.  The state is checkpointed
+    each round to cut its lineage, and only the number of unfinished groups
+    reaches the driver.  Moments are exact integer sums, so the variance is
+    exact before its square root.  A NULL key is its own group.
     """
+    shared_root(df.sparkSession)  # checkpoint() below needs the shared folder
     hist = value_histogram(df, [key], value).select(
-        F.col(key).alias("g"), F.col(key).isNull().alias("g_null"), F.col(value).cast("double").alias("v"), F.col("c").cast("double").alias("c")
+        F.col(key).alias("g"), F.col(value).cast("decimal(38,0)").alias("v"), F.col("c").cast("decimal(38,0)").alias("c")
+    ).persist()
+    bound_type = "array<struct<mean:double,sd:double>>"
+    state = hist.groupBy("g").agg(F.sum("c").cast("bigint").alias("start")).select(
+        "g",
+        "start",
+        F.array().cast(bound_type).alias("bounds"),
+        F.lit(None).cast("bigint").alias("prev_n"),
+        F.lit(0).alias("rounds"),
+        F.lit(False).alias("done"),
     )
-    schema = StructType(
-        [
-            StructField("g", StringType()),
-            StructField("n", LongType()),
-            StructField("mean", DoubleType()),
-            StructField("stdev", DoubleType()),
-            StructField("rounds", IntegerType()),
-            StructField("removed", LongType()),
-        ]
+    v_dbl = F.col("v").cast("double")
+    for _ in range(max_rounds):
+        joined = hist.join(state.select(F.col("g").alias("_g"), "bounds"), hist["g"].eqNullSafe(F.col("_g")))
+        kept = F.forall("bounds", lambda b: F.abs(v_dbl - b["mean"]) <= F.lit(k) * b["sd"])
+        moments = (
+            joined.where(kept)
+            .groupBy("_g")
+            .agg(F.sum("c").alias("_n"), F.sum(F.col("c") * F.col("v")).alias("_s1"), F.sum(F.col("c") * F.col("v") * F.col("v")).alias("_s2"))
+        )
+        n, s1, s2 = F.col("_n"), F.col("_s1"), F.col("_s2")
+        stats = moments.select(
+            "_g",
+            n.cast("bigint").alias("n"),
+            (s1 / n).cast("double").alias("mean"),
+            F.sqrt(F.greatest(((n * s2 - s1 * s1) / (n * n)).cast("double"), F.lit(0.0))).alias("sd"),
+        )
+        cur = state.join(stats, state["g"].eqNullSafe(stats["_g"]))
+        same = F.col("prev_n").isNotNull() & (F.col("n") == F.col("prev_n"))
+        fewer = F.col("prev_n").isNotNull() & (F.col("n") < F.col("prev_n"))
+        state = cur.select(
+            "g",
+            "start",
+            F.when(F.col("done") | same, F.col("bounds")).otherwise(F.concat("bounds", F.array(F.struct("mean", "sd")))).alias("bounds"),
+            F.col("n").alias("prev_n"),
+            (F.col("rounds") + F.when(~F.col("done") & fewer, 1).otherwise(0)).alias("rounds"),
+            (F.col("done") | same).alias("done"),
+            "n",
+            "mean",
+            "sd",
+        ).checkpoint()
+        if state.where(~F.col("done")).isEmpty():
+            break
+        state = state.drop("n", "mean", "sd")
+    hist.unpersist()
+    return state.select(
+        F.col("g").alias(key),
+        "n",
+        "mean",
+        F.col("sd").alias("stdev"),
+        F.col("rounds").cast("int").alias("rounds"),
+        (F.col("start") - F.col("n")).alias("removed"),
     )
 
-    # Defined inside so the function ships to executors by value.
-    def clip_group(values: np.ndarray, counts: np.ndarray) -> tuple[int, float, float, int, int]:
-        kept = np.ones(len(values), dtype=bool)
-        start = int(counts.sum())
-        rounds = 0
-        while True:
-            c, x = counts[kept], values[kept]
-            n = int(c.sum())
-            mean = float((c * x).sum()) / n
-            sd = math.sqrt(float((c * (x - mean) ** 2).sum()) / n)
-            drop = kept & (np.abs(values - mean) > k * sd)
-            if not drop.any():
-                return n, mean, sd, rounds, start - n
-            kept &= ~drop
-            rounds += 1
-
-    def clip(pdf: pd.DataFrame) -> pd.DataFrame:
-        n, mean, sd, rounds, removed = clip_group(pdf["v"].to_numpy(), pdf["c"].to_numpy())
-        g = None if bool(pdf["g_null"].iloc[0]) else pdf["g"].iloc[0]
-        return pd.DataFrame([{"g": g, "n": n, "mean": mean, "stdev": sd, "rounds": rounds, "removed": removed}])
-
-    out = hist.groupBy("g", "g_null").applyInPandas(clip, schema)
-    return out.withColumnRenamed("g", key)
-
 
 # ---------------------------------------------------------------- two means
 
