@@ -6,9 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One ``line`` row per text line (blank lines included), with its file path."""
-    return spark.read.text(path).select(
+def scan_text_lines(spark: SparkSession, path: str, line_sep: str | None = "\n") -> DataFrame:
+    """One ``line`` row per text line (blank lines included), with its file path.
+
+    Lines end at ``line_sep`` (LF by default, so a carriage return before it
+    stays part of the line); ``None`` accepts LF, CR and CRLF.
+    """
+    reader = spark.read.option("lineSep", line_sep) if line_sep is not None else spark.read
+    return reader.text(path).select(
         F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")
     )
 
