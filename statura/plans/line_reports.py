@@ -56,23 +56,18 @@ class MeansJob:
     preview: DataFrame
 
 
-def means_job(lines: DataFrame, threshold: int = 200, stats_key: str = "M", preview_rows: int = 10) -> MeansJob:
-    """Overall and per-key count, total and mean, count >= threshold, and stats of one key.
+def means_report(values: DataFrame, threshold: int = 200, stats_key: str = "M") -> DataFrame:
+    """Report sections from (key, value) pairs; rows with a NULL value count nowhere.
 
-    One scan and one shuffle: a ``rollup`` over the key yields a row per key
-    and a grand-total row, and the grand-total row also carries the
-    threshold count and the statistics of ``stats_key``.  A single NULL-valued
+    One shuffle: a ``rollup`` over the key yields a row per key and a
+    grand-total row, and the grand-total row also carries the threshold
+    count and the statistics of ``stats_key``.  A single NULL-valued
     sentinel row (ignored by every aggregate) guarantees the grand-total row
-    on empty input.  ``inline`` then turns each rollup row into its report
-    sections.
+    on empty input.  ``inline`` then turns each rollup row into its sections.
     """
-    parsed = parse_lines(lines)
-    # Invalid lines carry a NULL value, which every aggregate skips; keeping
-    # them (instead of filtering first) lets Spark split each line only once.
-    values = parsed.select("key", "value")
-    sentinel = lines.sparkSession.range(1).select(F.lit(None).cast("string").alias("key"), F.lit(None).cast("int").alias("value"))
+    sentinel = values.sparkSession.range(1).select(F.lit(None).cast("string").alias("key"), F.lit(None).cast("int").alias("value"))
     v, is_key = F.col("value"), F.col("key") == F.lit(stats_key)
-    rolled = values.unionByName(sentinel).rollup("key").agg(
+    rolled = values.select("key", "value").unionByName(sentinel).rollup("key").agg(
         F.count(v).alias("n"),
         F.sum(v).cast("bigint").alias("total"),
         F.count_if(v >= F.lit(threshold)).alias("at_least"),
@@ -102,19 +97,52 @@ def means_job(lines: DataFrame, threshold: int = 200, stats_key: str = "M", prev
     )
     per_key = F.array(section("by_gender", F.col("key"), F.col("n"), F.col("total"), mean, none))
     sections = F.when(F.col("_all") == 1, overall).when(F.col("n") > 0, per_key).otherwise(F.array().cast(_SECTIONS_TYPE))
-    report = rolled.select(F.inline(sections))
+    return rolled.select(F.inline(sections))
+
+
+def means_job(lines: DataFrame, threshold: int = 200, stats_key: str = "M", preview_rows: int = 10) -> MeansJob:
+    """Overall and per-key count, total and mean, count >= threshold, and stats of one key.
+
+    Invalid lines carry a NULL value, which every aggregate skips, so the
+    report needs no separate filter and Spark splits each line only once.
+    """
+    parsed = parse_lines(lines)
+    report = means_report(parsed, threshold, stats_key)
     quarantine = parsed.where(~F.col("valid")).select("src_file", "line_no", "line")
     preview = parsed.where("valid").orderBy("src_file", "line_no").limit(preview_rows).select("src_file", "line_no", "key", "value")
     return MeansJob(report, quarantine, preview)
 
 
-def height_means_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: int = 200) -> DataFrame:
-    """The means job over raw lines; writes the quarantine and preview, returns the report."""
-    job = means_job(_lines(spark, data_dir, "src_file", "line_no", "line"), threshold)
+PAIR_SCHEMA = StructType(
+    [
+        StructField("src_file", StringType()),
+        StructField("line_no", LongType()),
+        StructField("key", StringType()),
+        StructField("value", IntegerType()),
+        StructField("line", StringType()),
+    ]
+)
+
+
+def height_means_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: int = 200, preview_rows: int = 10
+) -> DataFrame:
+    """The means job over raw lines, parsing every line once.
+
+    One pass writes the parsed pairs (``<out>/lines/kind=rows``: src_file,
+    line_no, key, value) and the quarantine (``<out>/lines/kind=quarantine``:
+    src_file, line_no, line); the first valid pairs in file order go to
+    ``<out>/preview``; the report is computed from the parsed pairs.
+    """
     out = out_dir or fresh_dir(spark, "height-means")
-    job.quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    job.preview.write.mode("errorifexists").parquet(f"{out}/preview")
-    return job.report
+    parsed = parse_lines(_lines(spark, data_dir, "src_file", "line_no", "line"))
+    tagged = parsed.select(
+        "src_file", "line_no", "key", "value", F.when(~F.col("valid"), F.col("line")).alias("line"), F.col("valid").alias("_ok")
+    )
+    write_rows_and_quarantine(tagged, "_ok", f"{out}/lines")
+    pairs = read_kind(spark, f"{out}/lines", PAIR_SCHEMA, ROWS, ["src_file", "line_no", "key", "value"])
+    pairs.orderBy("src_file", "line_no").limit(preview_rows).write.mode("errorifexists").parquet(f"{out}/preview")
+    return means_report(pairs, threshold)
 
 
 _VALID_LINES_SQL = """
