@@ -72,11 +72,13 @@ def sigma_clip(df: DataFrame, key: str, value: str, k: float = 3.0, max_rounds:
             .agg(F.sum("c").alias("_n"), F.sum(F.col("c") * F.col("v")).alias("_s1"), F.sum(F.col("c") * F.col("v") * F.col("v")).alias("_s2"))
         )
         n, s1, s2 = F.col("_n"), F.col("_s1"), F.col("_s2")
+        # n * s2 - s1^2 is an exact integer; only the final divisions round.
+        var = (n * s2 - s1 * s1).cast("double") / (n * n).cast("double")
         stats = moments.select(
             "_g",
             n.cast("bigint").alias("n"),
-            (s1 / n).cast("double").alias("mean"),
-            F.sqrt(F.greatest(((n * s2 - s1 * s1) / (n * n)).cast("double"), F.lit(0.0))).alias("sd"),
+            (s1.cast("double") / n.cast("double")).alias("mean"),
+            F.sqrt(F.greatest(var, F.lit(0.0))).alias("sd"),
         )
         cur = state.join(stats, state["g"].eqNullSafe(stats["_g"]))
         same = F.col("prev_n").isNotNull() & (F.col("n") == F.col("prev_n"))

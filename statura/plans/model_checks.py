@@ -54,12 +54,14 @@ def population_fit_check(spark: SparkSession, data_dir: str) -> DataFrame:
     # One row per model gender, so this window is small by construction.
     total = F.sum(n).over(Window.partitionBy())
     j = j.withColumn("_N", total)
-    share = n / F.col("_N")
+    # try_divide throughout: n and N are 0 when no measurement matches the model.
+    share = F.try_divide(n.cast("double"), F.col("_N"))
     mean = F.try_divide(F.col("_total").cast("double"), n)
     has = n > 0
-    share_ok = has & (F.abs(share - F.col("_ps")) <= F.lit(5.0) * F.sqrt(F.col("_ps") * (F.lit(1.0) - F.col("_ps")) / F.col("_N")))
-    mean_ok = has & (F.abs(mean - (F.col("_pm") - F.lit(0.5))) <= F.lit(5.0) * F.col("_psd") / F.sqrt(n))
-    sd_ok = has & (F.abs(F.col("stdev") - F.col("_psd")) <= F.lit(5.0) * F.col("_psd") / F.sqrt(F.lit(2.0) * n))
+    share_se = F.sqrt(F.try_divide(F.col("_ps") * (F.lit(1.0) - F.col("_ps")), F.col("_N").cast("double")))
+    share_ok = has & (F.abs(share - F.col("_ps")) <= F.lit(5.0) * share_se)
+    mean_ok = has & (F.abs(mean - (F.col("_pm") - F.lit(0.5))) <= F.lit(5.0) * F.try_divide(F.col("_psd"), F.sqrt(n)))
+    sd_ok = has & (F.abs(F.col("stdev") - F.col("_psd")) <= F.lit(5.0) * F.try_divide(F.col("_psd"), F.sqrt(F.lit(2.0) * n)))
     return j.select(
         "gender",
         n.alias("n"),

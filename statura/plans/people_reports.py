@@ -158,7 +158,8 @@ def height_outlier_flags(spark: SparkSession, data_dir: str, limit: float = 4.0)
         (F.sum("height") / F.count("height")).alias("_mean"), F.stddev_pop("height").alias("_sd")
     ).withColumnRenamed("gender", "_g")
     joined = rows.join(stats, rows["gender"].eqNullSafe(stats["_g"]))
-    z = (F.col("height") - F.col("_mean")) / F.col("_sd")
+    # try_divide: a group with a single distinct height has a zero deviation.
+    z = F.try_divide(F.col("height") - F.col("_mean"), F.col("_sd"))
     return joined.where((F.col("_sd") > 0) & (F.abs(z) > F.lit(limit))).select(
         "id", "gender", "height", "measured_at", z.alias("z")
     )
