@@ -251,7 +251,7 @@ TAGGED_SCHEMA = StructType(
 )
 
 
-def write_loaded_lines(lines: DataFrame, out: str) -> None:
+def write_loaded_lines(lines: DataFrame, out: str, mode: str = "errorifexists") -> None:
     """Parse once and write typed rows and quarantined lines as two kinds of one output."""
     tagged = tag_lines(lines)
     accepted = F.col("reason").isNull()
@@ -265,7 +265,7 @@ def write_loaded_lines(lines: DataFrame, out: str) -> None:
         "reason",
         accepted.alias("_ok"),
     )
-    write_rows_and_quarantine(slim, "_ok", out)
+    write_rows_and_quarantine(slim, "_ok", out, mode)
 
 
 def height_lines_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,8 +4,9 @@ Each version is written whole to its own folder ``v=<number>``; Spark's
 output committer writes ``_SUCCESS`` last, so a version becomes visible only
 once it is complete.  Readers take the highest complete version, so a reader
 never sees a half-written table, and a writer that fails leaves the previous
-version current.  Writing a given version again replaces it, which makes
-replayed writes (for example a restarted streaming batch) idempotent.
+version current.  Writing a version that is already committed does nothing,
+which makes replayed writes (for example a restarted streaming batch)
+idempotent.
 
 Old versions are kept; removing them is a retention decision for the owner
 of the folder.
@@ -69,11 +70,34 @@ def read_before(spark: SparkSession, path: str, version: int, schema=None) -> Da
     return reader.parquet(version_path(path, earlier[-1]))
 
 
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` completed (its ``_SUCCESS`` marker exists)."""
+    fs, hpath, jvm = _fs(spark, folder)
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS"))
+
+
+def write_once(df: DataFrame, folder: str) -> bool:
+    """Write ``df`` to ``folder`` unless an earlier attempt already committed it.
+
+    Used for outputs keyed by a batch or version number, whose content is
+    fixed by that number: a replay finds the committed folder and skips it.
+    Only an uncommitted attempt (no ``_SUCCESS``) of this same output is
+    replaced.  Returns whether it wrote.
+    """
+    if is_committed(df.sparkSession, folder):
+        return False
+    df.write.mode("overwrite").parquet(folder)
+    return True
+
+
 def write_version(df: DataFrame, path: str, version: int | None = None) -> int:
-    """Write ``df`` as a new version (the next number unless given) and return it."""
+    """Write ``df`` as a new version (the next number unless given) and return it.
+
+    A given version that is already committed is left as it is.
+    """
     spark = df.sparkSession
     if version is None:
         current = latest_version(spark, path)
         version = 0 if current is None else current + 1
-    df.write.mode("overwrite").parquet(version_path(path, version))
+    write_once(df, version_path(path, version))
     return version

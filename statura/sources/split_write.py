@@ -12,14 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from statura.sources.snapshot import is_committed
+
 ROWS = "rows"
 QUARANTINE = "quarantine"
 
 
 def write_rows_and_quarantine(tagged: DataFrame, accepted: str, path: str, mode: str = "errorifexists") -> None:
-    """Write ``tagged`` once, split by the boolean column ``accepted`` into ``kind`` partitions."""
+    """Write ``tagged`` once, split by the boolean column ``accepted`` into ``kind`` partitions.
+
+    ``mode="once"`` skips a folder that an earlier attempt already committed
+    (for outputs keyed by a micro-batch id).
+    """
     kind = F.when(F.col(accepted), F.lit(ROWS)).otherwise(F.lit(QUARANTINE))
-    tagged.withColumn("kind", kind).drop(accepted).write.mode(mode).partitionBy("kind").parquet(path)
+    out = tagged.withColumn("kind", kind).drop(accepted)
+    if mode == "once":
+        if is_committed(tagged.sparkSession, path):
+            return
+        mode = "overwrite"
+    out.write.mode(mode).partitionBy("kind").parquet(path)
 
 
 def read_kind(spark: SparkSession, path: str, schema: StructType, kind: str, columns: list[str]) -> DataFrame:

@@ -57,5 +57,5 @@ def run_until_drained(writer: DataStreamWriter, spark: SparkSession | None = Non
 
 
 def batch_folder(path: str, batch_id: int) -> str:
-    """Output folder of one micro-batch; rewriting it on replay keeps writes exactly-once."""
+    """Output folder of one micro-batch; written once, so a replayed batch adds nothing twice."""
     return f"{path.rstrip('/')}/batch_id={batch_id}"

@@ -3,8 +3,9 @@
 Each arriving file holds whole source files of raw lines (src_file, line_no,
 line).  Every micro-batch is parsed strictly once and written as typed rows
 and quarantined lines (two kinds of one output) into a folder named by the
-batch id, so a batch replayed after a failure overwrites its own output and
-no row is lost or doubled.
+batch id; a batch replayed after a failure finds its committed folder and
+skips it (or replaces its own uncommitted attempt), so no row is lost or
+doubled.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ def ingest_lines(lines: DataFrame, out_dir: str, checkpoint_dir: str):
     """Writer that parses each micro-batch and appends valid rows and quarantined lines."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_loaded_lines(batch, batch_folder(out_dir, batch_id))
+        write_loaded_lines(batch, batch_folder(out_dir, batch_id), mode="once")
 
     return lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(process)
 

@@ -55,12 +55,12 @@ def new_first_deliveries(batch: DataFrame) -> DataFrame:
 def dedup_readings(readings: DataFrame, out_dir: str, checkpoint_dir: str):
     """Writer that appends each reading once, as its earliest delivery, to ``out_dir``.
 
-    Each micro-batch writes its own folder, so a replayed batch rewrites
-    rather than duplicates its rows.
+    Each micro-batch writes its own folder once; a replayed batch finds it
+    committed and writes nothing again.
     """
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        new_first_deliveries(batch).write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
+        snapshot.write_once(new_first_deliveries(batch), batch_folder(out_dir, batch_id))
 
     return (
         first_delivery_updates(readings)
@@ -149,9 +149,7 @@ def hourly_stats(readings: DataFrame, out_dir: str, state_dir: str, late_dir: st
         spark = batch.sparkSession
         # Read the micro-batch once: its rows go to a per-batch folder first.
         arrivals = batch_folder(f"{state_dir}/arrivals", batch_id)
-        batch.select((F.col("_t0") == F.col("_t1")).alias("_new"), "_arrived", "reading_id", "_first.*").write.mode(
-            "overwrite"
-        ).parquet(arrivals)
+        snapshot.write_once(batch.select((F.col("_t0") == F.col("_t1")).alias("_new"), "_arrived", "reading_id", "_first.*"), arrivals)
         rows = spark.read.parquet(arrivals)
         first = rows.where("_new").drop("_new", "_arrived")
         late = micros_between(F.col("measured_at"), F.col("received_at")) > lateness
@@ -174,8 +172,8 @@ def hourly_stats(readings: DataFrame, out_dir: str, state_dir: str, late_dir: st
         final = F.unix_micros("window_start") + F.lit(MICROS_PER_HOUR) <= watermark
         state = state.withColumn("final", F.coalesce(final, F.lit(False))).persist()
         try:
-            state.where("final").drop("final").write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
-            first.where(late).write.mode("overwrite").parquet(batch_folder(late_dir, batch_id))
+            snapshot.write_once(state.where("final").drop("final"), batch_folder(out_dir, batch_id))
+            snapshot.write_once(first.where(late), batch_folder(late_dir, batch_id))
             snapshot.write_version(state.where(~F.col("final")).drop("final"), f"{state_dir}/windows", batch_id)
             snapshot.write_version(clock, f"{state_dir}/clock", batch_id)
         finally:
@@ -190,10 +188,10 @@ def hourly_stats(readings: DataFrame, out_dir: str, state_dir: str, late_dir: st
 
 
 def flush_open_windows(spark, out_dir: str, state_dir: str) -> None:
-    """At the end of input, append the windows still open (rewriting the flush folder if repeated)."""
+    """At the end of input, append the windows still open (once: a repeated flush adds nothing)."""
     cur = snapshot.read_current(spark, f"{state_dir}/windows")
     if cur is not None:
-        cur.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch_id=final")
+        snapshot.write_once(cur, f"{out_dir.rstrip('/')}/batch_id=final")
 
 
 def read_hourly_stats(spark, out_dir: str) -> DataFrame:
