@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from statura.functions.csv_records import record_fields, split_records
 from tests.csv_model import parse
 
+# Made-up file contents, some deliberately malformed (bad quotes, stray text).
 CASES = [
     '1,M,180\n2,"F,x",160\n3,"say ""hi""",170\n4,"two\nlines",175\n5,,150\n6,"",151\n\n7,M\n8,F,165,extra\n9,"a\\"b",166\n',
     "a,b\r\nc,d\r\n\r\ne,f",

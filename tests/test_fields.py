@@ -9,7 +9,7 @@ from statura.functions.fields import failure_reason, field_count, line_key, line
 from statura.operators import summary
 from statura.plans.line_reports import load_lines, means_job, parse_lines
 
-# line, expected key, expected value (None = invalid), substring groups
+# Deliberately malformed lines, made up for the test: line, key, value (None = invalid).
 AWKWARD = [
     ("1,M,180,extra", "M", 180),
     ("2,F,+160", "F", 160),
@@ -75,6 +75,7 @@ def test_totals_are_64_bit(spark):
     assert summary.sum_by_key(df, ["key"], "value").first().total == 2147483648
 
 
+# A made-up ten-line file with values below, on and above 200 and a tie.
 GOLDEN = ["1,M,180", "2,F,160", "3,M,200", "4,F,150", "5,M,170", "6,F,165", "7,M,201", "8,F,165", "9,M,199", "10,M,190"]
 
 

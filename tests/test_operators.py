@@ -9,6 +9,7 @@ from statura.operators import ordering, records, summary, tokens
 from statura.operators.generate import GroupModel, assign_random_category, sample_normal_by_key
 from statura.sources.text import scan_text_lines, scan_whole_files, write_pairs_text, write_text_lines
 
+# Made-up raw lines for the test.
 LINES = ["1,M,180", "2,F,160", "3,M,200", "4,F,150", "5,FEMALE,165", "6,m,170", "7,M,201"]
 
 
