@@ -73,3 +73,27 @@ def test_text_round_trips(spark, scratch_dir, lines):
     assert pairs == sorted(f"({l.split(',')[1]},{l.split(',')[2]})" for l in LINES)
     whole = scan_whole_files(spark, f"{scratch_dir}/lines")
     assert sum(r.content.count("\n") for r in whole.collect()) == len(LINES)
+
+
+def test_whole_file_scan_skips_empty_and_hidden_files(spark, scratch_dir):
+    import os
+
+    folder = f"{scratch_dir}/files"
+    os.makedirs(folder)
+    # Made-up upload files: one with a final newline, one without, an empty one and a hidden one.
+    contents = {"a.csv": "1,M,180\n2,F,160\n", "b.csv": "3,M,200", "empty.csv": "", "_x.csv": "4,F,150\n"}
+    for name, text in contents.items():
+        with open(f"{folder}/{name}", "w") as fh:
+            fh.write(text)
+    got = {os.path.basename(r.path): r.content for r in scan_whole_files(spark, folder).collect()}
+    assert got == {"a.csv": contents["a.csv"], "b.csv": contents["b.csv"]}
+    lines = sorted(r.line for r in scan_text_lines(spark, folder).collect())
+    assert lines == ["1,M,180", "2,F,160", "3,M,200"]
+
+
+def test_profile_extremes_equal_first_by_order(spark, lines):
+    prof = {r.token: r for r in tokens.category_profile(lines, "line", ["M", "F"]).collect()}
+    for token in ("M", "F"):
+        kv = records.parse_key_value(records.filter_contains(lines, "line", token), on_error="drop")
+        assert prof[token].lowest == ordering.first_by_order(kv, "value").first().value
+        assert prof[token].highest == ordering.first_by_order(kv, "value", ascending=False).first().value
