@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, TimestampNTZType, TimestampType
+from pyspark.sql.types import FractionalType, IntegralType, TimestampNTZType, TimestampType
 
 
 @dataclass(frozen=True)
@@ -29,10 +29,14 @@ def _key_fields(df: DataFrame, term: Order, i: int) -> list[Column]:
     c = F.col(term.column)
     dtype = df.schema[term.column].dataType
     if term.descending:
+        # Reverse the order exactly: bitwise NOT for integers and times (never
+        # overflows, unlike negating the smallest value), negation otherwise.
         if isinstance(dtype, (TimestampType, TimestampNTZType)):
-            base = -F.unix_micros(c.cast("timestamp"))
-        elif isinstance(dtype, NumericType):
-            base = -(c.cast("double") if dtype.typeName() in ("float", "double") else c.cast("bigint"))
+            base = F.bitwise_not(F.unix_micros(c.cast("timestamp")))
+        elif isinstance(dtype, IntegralType):
+            base = F.bitwise_not(c.cast("bigint"))
+        elif isinstance(dtype, FractionalType):
+            base = -c
         else:
             raise TypeError(f"descending order needs a numeric or time column, not {dtype} ({term.column})")
     else:

@@ -82,3 +82,10 @@ def test_global_positions_over_many_partitions(spark, scratch_dir):
     assert [r["rank"] for r in order] == list(range(1, 5001))
     keys = [(-r.v, r.id) for r in order]
     assert keys == sorted(keys)
+
+
+def test_first_per_key_descending_extremes_and_decimals(spark):
+    rows = [(1, -9223372036854775808, "1.25"), (1, 9223372036854775807, "1.20"), (2, 5, "1.5"), (2, 5, "1.75")]
+    df = spark.createDataFrame(rows, "k int, v bigint, d string").withColumn("d", F.col("d").cast("decimal(10,2)"))
+    got = {r.k: (r.v, str(r.d)) for r in first_per_key(df, ["k"], [Order("v", True), Order("d", True)], ["v", "d"]).collect()}
+    assert got == {1: (9223372036854775807, "1.20"), 2: (5, "1.75")}
