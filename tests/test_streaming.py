@@ -109,3 +109,19 @@ def test_line_ingest_survives_restart(spark, scratch_dir):
     assert got == [("a.csv", 1, "M", 180), ("a.csv", 3, "F", 160), ("b.csv", 2, "m", 7)]
     quarantined = line_ingest.read_quarantine(spark, f"{scratch_dir}/out")
     assert quarantined.count() == 4 and quarantined.where(F.col("reason") == "few_fields").count() == 1
+
+
+def test_station_health(spark, scratch_dir):
+    _run_in_two_parts(spark, f"{scratch_dir}/a", lambda s: readings.station_deliveries(s, f"{scratch_dir}/d", f"{scratch_dir}/ck1"))
+    _run_in_two_parts(
+        spark, f"{scratch_dir}/b", lambda s: readings.station_first_deliveries(s, f"{scratch_dir}/f", f"{scratch_dir}/ck2")
+    )
+    got = {(r.station, r.hour): (r.deliveries, r.readings, r.repeats, r.late) for r in readings.read_station_health(spark, f"{scratch_dir}/d", f"{scratch_dir}/f").collect()}
+    h8, h9, h11, h12, h13 = (T0 + dt.timedelta(hours=h) for h in (0, 1, 3, 4, 5))
+    assert got == {
+        ("st-001", h8): (7, 5, 2, 0),
+        ("st-001", h9): (1, 1, 0, 0),
+        ("st-001", h11): (1, 1, 0, 1),
+        ("st-001", h12): (1, 0, 1, 0),
+        ("st-001", h13): (2, 2, 0, 0),
+    }
