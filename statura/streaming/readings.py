@@ -142,6 +142,11 @@ def hourly_stats(readings: DataFrame, out_dir: str, state_dir: str, late_dir: st
     before ``t - lateness``: windows ending by then are final and appended;
     open windows stay in a versioned state table keyed by the batch id.
     ``flush_open_windows`` closes the rest at the end of input.
+
+    Spark's ``withWatermark`` is not used for this: its watermark follows the
+    largest event time seen, while lateness here is each reading's own
+    arrival delay, and windows still open when the input ends must be
+    emitted, which append mode never does.
     """
     lateness = F.lit(lateness_s * 1_000_000)
 
