@@ -51,3 +51,14 @@ def test_real_files(spark, data_root, folder):
     got = _split(spark, [r.content for r in files])
     for row, recs in zip(files, got):
         assert recs == parse(row.content), row.path
+
+
+def test_random_texts_match_the_model(spark):
+    import random
+
+    rng = random.Random(7)
+    # Made-up random texts over the characters that matter to the dialect.
+    alphabet = ['a', 'b', ',', '"', '"', '\n', '\r', '\r\n', '\\', ' ', 'é']
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 30))) for _ in range(3000)]
+    for text, got in zip(texts, _split(spark, texts)):
+        assert got == parse(text), repr(text)

@@ -105,3 +105,24 @@ def test_load_and_quarantine_partition_the_input(spark, small_dir):
 def test_parse_lines_marks_validity(spark):
     df = parse_lines(spark.createDataFrame([("1,M,180",), ("x",)], "line string"))
     assert [r.valid for r in df.collect()] == [True, False]
+
+
+def test_strict_int_matches_python_on_random_texts(spark):
+    import random
+    import re
+
+    rng = random.Random(11)
+    # Made-up texts mixing signs, digits, spaces, full-width digits and letters.
+    alphabet = ["+", "-", "0", "1", "7", "9", " ", "x", "１", ".", "\r"]
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(3000)]
+    texts += ["2147483647", "2147483648", "-2147483648", "-2147483649", "+0", "0000000000000000000012"]
+
+    def expected(t):
+        if not re.fullmatch(r"[+-]?[0-9]+", t, flags=re.ASCII):
+            return None
+        v = int(t)
+        return v if -(2**31) <= v < 2**31 else None
+
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r.v for r in df.select(strict_int("s").alias("v")).collect()]
+    assert got == [expected(t) for t in texts]

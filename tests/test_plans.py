@@ -34,7 +34,11 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 
 
 def test_top_k_is_bounded(spark, small_dir):
+    from statura.operators.ordering import first_by_order
+
     assert "TakeOrderedAndProject" in plan(people_reports.tallest_people_top_k(spark, small_dir))
+    people = spark.read.parquet(f"{small_dir}/people.parquet")
+    assert "TakeOrderedAndProject" in plan(first_by_order(people, "height", tie_break=["id"]))
     p = plan(people_reports.tallest_by_gender_top_k(spark, small_dir))
     assert "WindowGroupLimit" in p and "Partial" in p
 
