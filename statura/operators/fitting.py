@@ -146,18 +146,21 @@ def two_means(df: DataFrame, value: str, max_rounds: int = 10_000) -> DataFrame:
             c2 = row["s2"] / row["n2"]
     hist.unpersist()
     first = F.abs(F.col("v") - F.lit(c1)) <= F.abs(F.col("v") - F.lit(c2))
-    clusters = value_histogram(df, [], value).select(F.col(value).alias("v"), "c")
-    return (
-        clusters.groupBy(F.when(first, F.lit(1)).otherwise(F.lit(2)).alias("cluster"))
+    per_cluster = (
+        value_histogram(df, [], value)
+        .select(F.col(value).alias("v"), "c")
+        .groupBy(F.when(first, F.lit(1)).otherwise(F.lit(2)).alias("cluster"))
         .agg(F.sum("c").cast("bigint").alias("n"), F.min("v").cast("int").alias("lowest"), F.max("v").cast("int").alias("highest"))
-        .select(
-            "cluster",
-            F.when(F.col("cluster") == 1, F.lit(c1)).otherwise(F.lit(c2)).alias("centre"),
-            "n",
-            "lowest",
-            "highest",
-            F.lit((c1 + c2) / 2.0).alias("boundary"),
-        )
+    )
+    # Both clusters are reported; one left empty keeps its centre and n = 0.
+    centres = spark.createDataFrame([(1, c1), (2, c2)], "cluster INT, centre DOUBLE")
+    return centres.join(per_cluster, "cluster", "left").select(
+        "cluster",
+        "centre",
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+        "lowest",
+        "highest",
+        F.lit((c1 + c2) / 2.0).alias("boundary"),
     )
 
 

@@ -135,3 +135,11 @@ def test_percentile_rank_laws(spark, odd_dir):
     assert pct.where((F.col("pct") <= 0) | (F.col("pct") > 1)).count() == 0
     per = pct.groupBy("gender", "height").agg(F.min("pct").alias("lo"), F.max("pct").alias("hi")).collect()
     assert all(r.lo == r.hi for r in per)
+
+
+def test_two_means_reports_both_clusters_when_values_are_equal(spark):
+    from statura.operators.fitting import two_means
+
+    df = spark.createDataFrame([(170,), (170,), (170,)], "height int")
+    got = sorted(tuple(r) for r in two_means(df, "height").collect())
+    assert got == [(1, 170.0, 3, 170, 170, 170.0), (2, 170.0, 0, None, None, 170.0)]
