@@ -77,3 +77,11 @@ def test_csv_means_by_gender(spark, odd_dir):
             want[r[3]].append(r[4])
     got = {r.gender: (r.n, r.total, r.mean) for r in csv_files.csv_height_means_by_gender(spark, odd_dir).collect()}
     assert got == {g: (len(hs), sum(hs), sum(hs) / len(hs)) for g, hs in want.items()}
+
+
+def test_csv_load_without_writing_matches_the_written_load(spark, odd_dir, scratch_dir):
+    files = spark.read.parquet(f"{odd_dir}/height_files.parquet")
+    good, bad = csv_files.csv_load(files)
+    written = csv_files.quoted_csv_load(spark, odd_dir, out_dir=f"{scratch_dir}/load")
+    assert good.exceptAll(written).count() == 0 and written.exceptAll(good).count() == 0
+    assert bad.count() == spark.read.parquet(f"{scratch_dir}/load/kind=quarantine").count()

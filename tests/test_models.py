@@ -107,15 +107,16 @@ def test_approx_quantiles_within_rank_error(spark, odd_dir, odd_people):
             assert lo - 0.01 * n - 1 <= exact_rank <= hi + 0.01 * n + 1, (g, name)
 
 
-def test_approx_distinct_within_three_percent(spark, odd_dir, odd_people):
-    got = {(r.scope, r.gender): r.people for r in people_reports.approx_distinct_people(spark, odd_dir).collect()}
-    exact = defaultdict(set)
-    for r in odd_people:
-        exact[("gender", r.gender)].add(r.id)
-        exact[("all", None)].add(r.id)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_distinct_within_three_percent(spark, data_root, folder):
+    from tests.oracle import duck
+
+    data_dir = f"{data_root}/{folder}"
+    got = {(r.scope, r.gender): r.people for r in people_reports.approx_distinct_people(spark, data_dir).collect()}
+    exact = {(r[0], r[1]): r[2] for r in duck(data_dir).execute(people_reports.EXACT_DISTINCT_PEOPLE_SQL).fetchall()}
     assert set(got) == set(exact)
-    for k, ids in exact.items():
-        assert abs(got[k] - len(ids)) <= max(0.03 * len(ids), 2), k
+    for k, n in exact.items():
+        assert abs(got[k] - n) <= max(0.03 * n, 2), k
 
 
 def test_stratified_sample_is_reproducible_and_in_bounds(spark, odd_dir, odd_people):
