@@ -62,9 +62,16 @@ def parse_files(files: DataFrame, path: str = "path", content: str = "content")
 
 
 def file_records(parsed: DataFrame) -> DataFrame:
-    """One row per record: path, record_no (1-based, blank lines not counted) and the record fields."""
-    return parsed.select("path", F.posexplode("records").alias("pos", "r")).select(
-        "path", (F.col("pos") + 1).cast("bigint").alias("record_no"), "r.*"
+    """One row per record: path, record_no (1-based, blank lines not counted) and the record fields.
+
+    ``posexplode_outer`` plus a NULL filter, rather than ``posexplode``: for
+    the plain generator Spark infers a ``size(records) > 0`` filter below it,
+    which would evaluate the whole parse of every file a second time.
+    """
+    return (
+        parsed.select("path", F.posexplode_outer("records").alias("pos", "r"))
+        .where(F.col("pos").isNotNull())
+        .select("path", (F.col("pos") + 1).cast("bigint").alias("record_no"), "r.*")
     )
 
 

@@ -78,3 +78,10 @@ def test_csv_summary_needs_no_shuffle(spark, small_dir):
 def test_no_python_in_plans(spark, small_dir, job):
     p = plan(job(spark, small_dir))
     assert not any(node in p for node in PYTHON_NODES), job.__name__
+
+
+@pytest.mark.parametrize("job", [csv_files.csv_file_summary, csv_files.csv_height_means_by_gender, csv_files.quoted_csv_preview])
+def test_csv_files_are_parsed_once(spark, small_dir, job):
+    # Two record patterns and one field pattern make one parse of a file.
+    optimized = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.count("regexp_extract_all") == 3
