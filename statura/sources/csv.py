@@ -51,7 +51,7 @@ def write_csv_records(df: DataFrame, path: str, mode: str = "errorifexists") ->
 
 
 def scan_csv_records(
-    spark: SparkSession, path: str, schema: StructType, multiline: bool = True, mode: str = "FAILFAST"
+    spark: SparkSession, path: str, schema: StructType, multiline: bool = True, mode: str = "FAILFAST", escape: str = '"'
 ) -> DataFrame:
     """Read headerless quoted CSV with an explicit schema.
 
@@ -59,9 +59,10 @@ def scan_csv_records(
     string.  Pass ``multiline=False`` for large files without quoted line
     breaks so Spark can split them across tasks.  ``mode`` is Spark's
     malformed-record policy: FAILFAST (default, right for round trips),
-    PERMISSIVE or DROPMALFORMED.
+    PERMISSIVE or DROPMALFORMED.  ``escape`` is the character that escapes a
+    quote inside a quoted field (a doubled quote by default).
     """
-    options = dict(_READ_OPTIONS, multiLine=str(multiline).lower(), nullValue="", emptyValue=_EMPTY_MARK, mode=mode)
+    options = dict(_READ_OPTIONS, multiLine=str(multiline).lower(), nullValue="", emptyValue=_EMPTY_MARK, mode=mode, escape=escape)
     raw = spark.read.options(**options).schema(schema).csv(path)
     return raw.select(
         *[
