@@ -97,3 +97,10 @@ def test_profile_extremes_equal_first_by_order(spark, lines):
         kv = records.parse_key_value(records.filter_contains(lines, "line", token), on_error="drop")
         assert prof[token].lowest == ordering.first_by_order(kv, "value").first().value
         assert prof[token].highest == ordering.first_by_order(kv, "value", ascending=False).first().value
+
+
+def test_command_line_runner_writes_a_job_result(spark, small_dir, scratch_dir):
+    from statura.__main__ import main
+
+    main(["people_reports.sum_by_gender", small_dir, "--out", f"{scratch_dir}/sums"])
+    assert spark.read.parquet(f"{scratch_dir}/sums").count() == spark.read.parquet(f"{small_dir}/people.parquet").select("gender").distinct().count()
