@@ -89,3 +89,15 @@ def test_first_per_key_descending_extremes_and_decimals(spark):
     df = spark.createDataFrame(rows, "k int, v bigint, d string").withColumn("d", F.col("d").cast("decimal(10,2)"))
     got = {r.k: (r.v, str(r.d)) for r in first_per_key(df, ["k"], [Order("v", True), Order("d", True)], ["v", "d"]).collect()}
     assert got == {1: (9223372036854775807, "1.20"), 2: (5, "1.75")}
+
+
+def test_state_upsert_in_any_split_matches_all_at_once(spark, odd_dir, scratch_dir):
+    states = spark.read.parquet(f"{odd_dir}/mean_states.parquet")
+    keys, order, cols = ["batch_id", "gender"], [Order("delivered_at", descending=True)], ["total", "n", "delivered_at"]
+    at_once = upsert_first(f"{scratch_dir}/all", states, keys, order, cols)
+    # Newest half first, then the older half: later deliveries must still win.
+    halves = states.withColumn("_h", F.pmod(F.xxhash64("batch_id", "delivered_at"), F.lit(2)))
+    upsert_first(f"{scratch_dir}/inc", halves.where("_h = 1").drop("_h"), keys, order, cols)
+    incremental = upsert_first(f"{scratch_dir}/inc", halves.where("_h = 0").drop("_h"), keys, order, cols)
+    assert at_once.exceptAll(incremental).count() == 0 and incremental.exceptAll(at_once).count() == 0
+    assert at_once.count() == states.select("batch_id", "gender").distinct().count()
