@@ -9,7 +9,8 @@ which makes replayed writes (for example a restarted streaming batch)
 idempotent.
 
 Old versions are kept; removing them is a retention decision for the owner
-of the folder.
+of the folder.  A table has one writer at a time (a job or a streaming
+query); readers may be many.
 """
 
 from __future__ import annotations

@@ -200,9 +200,17 @@ def flush_open_windows(spark, out_dir: str, state_dir: str) -> None:
 
 
 def read_hourly_stats(spark, out_dir: str) -> DataFrame:
-    """Finished windows: window_start, gender, n, mean, highest."""
+    """Finished windows: window_start, gender, n, mean, highest.
+
+    Appended rows are mergeable states, so they are merged per window and
+    gender: if a file ever arrives out of received_at order and a window gets
+    a second appended part, the result is still exact.
+    """
     rows = spark.read.schema(WINDOW_COLUMNS).option("recursiveFileLookup", "true").parquet(out_dir)
-    return rows.select("window_start", "gender", "n", (F.col("total") / F.col("n")).alias("mean"), "highest")
+    merged = rows.groupBy("window_start", "gender").agg(
+        F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("highest").alias("highest")
+    )
+    return merged.select("window_start", "gender", "n", (F.col("total") / F.col("n")).alias("mean"), "highest")
 
 
 def _merge_counts(table_dir: str, keys: list[str], counts: list[str]):
