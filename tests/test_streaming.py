@@ -125,3 +125,16 @@ def test_station_health(spark, scratch_dir):
         ("st-001", h12): (1, 0, 1, 0),
         ("st-001", h13): (2, 2, 0, 0),
     }
+
+
+def test_hourly_windows_survive_an_out_of_order_file(spark, scratch_dir):
+    landing, out, state, late = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/state", f"{scratch_dir}/late"
+    # Made-up feed: the second file arrives later than a newer one.
+    first = [_r(1, 1, "M", 180, 0, 1), _r(2, 2, "M", 190, 200, 201)]
+    stale = [_r(3, 3, "M", 170, 10, 40)]
+    for batch in (first, stale):
+        _land(spark, landing, batch)
+        run_until_drained(readings.hourly_stats(landing_stream(spark, landing, READINGS_SCHEMA), out, state, late, f"{scratch_dir}/ck"))
+    readings.flush_open_windows(spark, out, state)
+    got = {r.window_start: (r.n, r.highest) for r in readings.read_hourly_stats(spark, out).collect()}
+    assert got == {T0: (2, 180), T0 + dt.timedelta(hours=3): (1, 190)}
