@@ -26,6 +26,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists."""
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath)
+
+
 def version_path(path: str, version: int) -> str:
     return f"{path.rstrip('/')}/{_PREFIX}{version:012d}"
 

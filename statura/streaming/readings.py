@@ -15,10 +15,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from statura.functions.times import MICROS_PER_HOUR, micros_between, utc_hour_start
 from statura.operators.latest import Order
-from statura.operators.upsert import upsert_first
+from statura.operators.upsert import read_upserted, upsert_delta
 from statura.sources import snapshot
 from statura.streaming.common import batch_folder
 
@@ -116,19 +117,40 @@ def read_running_means(spark, table_dir: str) -> DataFrame:
     return cur.select("gender", "n", "total", (F.col("total") / F.col("n")).alias("mean"))
 
 
-def latest_per_person(readings: DataFrame, table_dir: str, checkpoint_dir: str):
-    """Writer that upserts each person's newest reading (greatest measured_at, then reading_id)."""
-    with_height = readings.where(F.col("height").isNotNull()).select(
-        "person_id", "reading_id", "gender", "height", "measured_at"
-    )
-    order = [Order("measured_at", descending=True), Order("reading_id", descending=True)]
+LATEST_COLUMNS = ["reading_id", "gender", "height", "measured_at"]
+LATEST_SCHEMA = StructType(
+    [
+        StructField("person_id", LongType()),
+        StructField("reading_id", LongType()),
+        StructField("gender", StringType()),
+        StructField("height", IntegerType()),
+        StructField("measured_at", TimestampType()),
+    ]
+)
+# The newest reading wins: greatest measured_at, then greatest reading_id.
+NEWEST_FIRST = [Order("measured_at", descending=True), Order("reading_id", descending=True)]
+
+
+def latest_per_person(readings: DataFrame, table_dir: str, checkpoint_dir: str, compact_every: int = 10):
+    """Writer that upserts each person's newest reading (greatest measured_at, then reading_id).
+
+    Merge-on-read: each micro-batch writes only its own per-person winners;
+    every ``compact_every`` batches a compacted base is written.  Read the
+    table with ``read_latest_per_person``.
+    """
+    with_height = readings.where(F.col("height").isNotNull()).select("person_id", *LATEST_COLUMNS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_first(table_dir, batch, ["person_id"], order, ["reading_id", "gender", "height", "measured_at"], batch_id)
+        upsert_delta(table_dir, batch, ["person_id"], NEWEST_FIRST, LATEST_COLUMNS, batch_id, compact_every)
 
     return with_height.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge)
 
 
+def read_latest_per_person(spark, table_dir: str) -> DataFrame:
+    """The current latest-reading table: person_id, reading_id, gender, height, measured_at."""
+    return read_upserted(spark, table_dir, LATEST_SCHEMA, ["person_id"], NEWEST_FIRST, LATEST_COLUMNS)
+
+
 WINDOW_COLUMNS = "window_start TIMESTAMP, gender STRING, n BIGINT, total BIGINT, highest INT"
 
 

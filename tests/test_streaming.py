@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from statura.sources import snapshot
 from statura.streaming import line_ingest, readings
 from statura.streaming.common import LINES_SCHEMA, READINGS_SCHEMA, landing_stream, run_until_drained
 
@@ -74,9 +74,12 @@ def test_running_means(spark, scratch_dir):
     assert got == want
 
 
-def test_latest_per_person(spark, scratch_dir):
-    _run_in_two_parts(spark, scratch_dir, lambda s: readings.latest_per_person(s, f"{scratch_dir}/t", f"{scratch_dir}/ck"))
-    got = {r.person_id: r.reading_id for r in snapshot.read_current(spark, f"{scratch_dir}/t").collect()}
+@pytest.mark.parametrize("compact_every", [1, 2, 10])
+def test_latest_per_person(spark, scratch_dir, compact_every):
+    _run_in_two_parts(
+        spark, scratch_dir, lambda s: readings.latest_per_person(s, f"{scratch_dir}/t", f"{scratch_dir}/ck", compact_every)
+    )
+    got = {r.person_id: r.reading_id for r in readings.read_latest_per_person(spark, f"{scratch_dir}/t").collect()}
     assert got == {10: 4, 11: 8, 12: 3, 13: 5, 15: 7, 16: 9}
 
 
