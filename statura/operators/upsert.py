@@ -91,3 +91,35 @@ def read_upserted(
         return spark.createDataFrame([], schema)
     both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return first_per_key(both, keys, order, columns)
+
+
+def accumulate_delta(
+    table_path: str, counts: DataFrame, keys: Sequence[str], sums: Sequence[str], batch_id: int, compact_every: int = 10
+) -> None:
+    """Merge-on-read accumulation of additive counts per key.
+
+    Each call writes this batch's per-key sums to ``deltas/batch_id=<n>``
+    (written once); every ``compact_every`` batches the base and newer
+    deltas are summed into a new base version.  Readers use
+    ``read_accumulated``.
+    """
+    per_key = counts.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
+    snapshot.write_once(per_key, f"{table_path.rstrip('/')}/deltas/batch_id={batch_id}")
+    if (batch_id + 1) % compact_every == 0:
+        total = read_accumulated(counts.sparkSession, table_path, per_key.schema, keys, sums, upto=batch_id)
+        snapshot.write_version(total, f"{table_path.rstrip('/')}/base", batch_id)
+
+
+def read_accumulated(
+    spark, table_path: str, schema: StructType, keys: Sequence[str], sums: Sequence[str], upto: int | None = None
+) -> DataFrame:
+    """Current totals of ``accumulate_delta``: the latest base plus the deltas written after it."""
+    base_path = f"{table_path.rstrip('/')}/base"
+    versions = [v for v in snapshot.committed_versions(spark, base_path) if upto is None or v <= upto]
+    base = spark.read.schema(schema).parquet(snapshot.version_path(base_path, versions[-1])) if versions else None
+    deltas = _deltas(spark, table_path, schema, versions[-1] if versions else None, upto)
+    parts = [p.select(*keys, *sums) for p in (base, deltas) if p is not None]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return both.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])

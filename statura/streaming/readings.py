@@ -19,7 +19,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from statura.functions.times import MICROS_PER_HOUR, micros_between, utc_hour_start
 from statura.operators.latest import Order
-from statura.operators.upsert import read_upserted, upsert_delta
+from statura.operators.upsert import accumulate_delta, read_accumulated, read_upserted, upsert_delta
 from statura.sources import snapshot
 from statura.streaming.common import batch_folder
 
@@ -235,65 +235,60 @@ def read_hourly_stats(spark, out_dir: str) -> DataFrame:
     return merged.select("window_start", "gender", "n", (F.col("total") / F.col("n")).alias("mean"), "highest")
 
 
-def _merge_counts(table_dir: str, keys: list[str], counts: list[str]):
-    """foreachBatch function adding per-key counts of a micro-batch into a versioned table."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = snapshot.read_before(spark, table_dir, batch_id)
-        rows = batch.select(*keys, *counts)
-        both = rows if prev is None else prev.select(*keys, *counts).unionByName(rows)
-        snapshot.write_version(both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts]), table_dir, batch_id)
+STATION_KEYS = ["station", "hour"]
+DELIVERIES_SCHEMA = StructType(
+    [StructField("station", StringType()), StructField("hour", TimestampType()), StructField("deliveries", LongType())]
+)
+FIRST_SCHEMA = StructType(
+    [
+        StructField("station", StringType()),
+        StructField("hour", TimestampType()),
+        StructField("readings", LongType()),
+        StructField("late", LongType()),
+    ]
+)
 
-    return merge
 
+def station_deliveries(readings: DataFrame, table_dir: str, checkpoint_dir: str, compact_every: int = 10):
+    """Writer counting every delivery per station and UTC hour of arrival.
 
-def station_deliveries(readings: DataFrame, table_dir: str, checkpoint_dir: str):
-    """Writer counting every delivery per station and UTC hour of arrival."""
-    per_hour = readings.groupBy("station", utc_hour_start(F.col("received_at")).alias("hour")).agg(
-        F.count(F.lit(1)).alias("deliveries")
-    )
+    Counts are additive across micro-batches, so no streaming state is
+    needed: each batch adds its own counts as a delta (merge-on-read).
+    """
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        # Update mode emits running totals of the touched (station, hour) pairs.
-        spark = batch.sparkSession
-        prev = snapshot.read_before(spark, table_dir, batch_id)
-        on = batch["station"].eqNullSafe(prev["station"]) & (batch["hour"] == prev["hour"]) if prev is not None else None
-        table = batch if prev is None else prev.join(batch, on, "left_anti").unionByName(batch)
-        snapshot.write_version(table, table_dir, batch_id)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("station", utc_hour_start(F.col("received_at")).alias("hour")).agg(
+            F.count(F.lit(1)).alias("deliveries")
+        )
+        accumulate_delta(table_dir, counts, STATION_KEYS, ["deliveries"], batch_id, compact_every)
 
-    return per_hour.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(replace)
+    return readings.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(add)
 
 
-def station_first_deliveries(readings: DataFrame, table_dir: str, checkpoint_dir: str, lateness_s: int = 7200):
+def station_first_deliveries(readings: DataFrame, table_dir: str, checkpoint_dir: str, lateness_s: int = 7200, compact_every: int = 10):
     """Writer counting first deliveries, and late ones among them, per station and UTC hour of arrival."""
     lateness = F.lit(lateness_s * 1_000_000)
-    merge = _merge_counts(table_dir, ["station", "hour"], ["readings", "late"])
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
         first = new_first_deliveries(batch)
         late = micros_between(F.col("measured_at"), F.col("received_at")) > lateness
         counts = first.groupBy("station", utc_hour_start(F.col("received_at")).alias("hour")).agg(
             F.count(F.lit(1)).alias("readings"), F.count_if(late).alias("late")
         )
-        merge(counts, batch_id)
+        accumulate_delta(table_dir, counts, STATION_KEYS, ["readings", "late"], batch_id, compact_every)
 
     return (
         first_delivery_updates(readings)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(process)
+        .foreachBatch(add)
     )
 
 
 def read_station_health(spark, deliveries_dir: str, first_dir: str) -> DataFrame:
     """station, hour, deliveries, readings, repeats and late, from the two station tables."""
-    d = snapshot.read_current(spark, deliveries_dir)
-    f = snapshot.read_current(spark, first_dir)
-    if d is None:
-        return spark.createDataFrame([], "station STRING, hour TIMESTAMP, deliveries BIGINT, readings BIGINT, repeats BIGINT, late BIGINT")
-    if f is None:
-        f = spark.createDataFrame([], "station STRING, hour TIMESTAMP, readings BIGINT, late BIGINT")
+    d = read_accumulated(spark, deliveries_dir, DELIVERIES_SCHEMA, STATION_KEYS, ["deliveries"])
+    f = read_accumulated(spark, first_dir, FIRST_SCHEMA, STATION_KEYS, ["readings", "late"])
     joined = d.alias("d").join(
         f.alias("f"), F.col("d.station").eqNullSafe(F.col("f.station")) & (F.col("d.hour") == F.col("f.hour")), "left"
     )

@@ -114,10 +114,11 @@ def test_line_ingest_survives_restart(spark, scratch_dir):
     assert quarantined.count() == 4 and quarantined.where(F.col("reason") == "few_fields").count() == 1
 
 
-def test_station_health(spark, scratch_dir):
-    _run_in_two_parts(spark, f"{scratch_dir}/a", lambda s: readings.station_deliveries(s, f"{scratch_dir}/d", f"{scratch_dir}/ck1"))
+@pytest.mark.parametrize("compact_every", [1, 10])
+def test_station_health(spark, scratch_dir, compact_every):
+    _run_in_two_parts(spark, f"{scratch_dir}/a", lambda s: readings.station_deliveries(s, f"{scratch_dir}/d", f"{scratch_dir}/ck1", compact_every))
     _run_in_two_parts(
-        spark, f"{scratch_dir}/b", lambda s: readings.station_first_deliveries(s, f"{scratch_dir}/f", f"{scratch_dir}/ck2")
+        spark, f"{scratch_dir}/b", lambda s: readings.station_first_deliveries(s, f"{scratch_dir}/f", f"{scratch_dir}/ck2", compact_every=compact_every)
     )
     got = {(r.station, r.hour): (r.deliveries, r.readings, r.repeats, r.late) for r in readings.read_station_health(spark, f"{scratch_dir}/d", f"{scratch_dir}/f").collect()}
     h8, h9, h11, h12, h13 = (T0 + dt.timedelta(hours=h) for h in (0, 1, 3, 4, 5))
