@@ -76,15 +76,15 @@ def merge_readings(base: DataFrame, newest: DataFrame) -> DataFrame:
 def people_height_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge station readings into the current-people table and publish the merged version.
 
-    When the table has no version yet it is first built from ``people``.
-    Merging the same readings again leaves the table unchanged.
+    When the table has no version yet, the merge starts from the latest row
+    per person of ``people``.  Merging the same readings again leaves the
+    table unchanged.
     """
     table = table_dir or fresh_dir(spark, "current-people")
     base = snapshot.read_current(spark, table)
     if base is None:
-        people = read_table(spark, data_dir, "people", ["id", *PERSON_COLUMNS])
-        snapshot.write_version(latest_people(people), table)
-        base = snapshot.read_current(spark, table)
+        # No stored table yet: start from the latest row per person.
+        base = latest_people(read_table(spark, data_dir, "people", ["id", *PERSON_COLUMNS]))
     readings = read_table(spark, data_dir, "height_readings", ["reading_id", "person_id", "gender", "height", "measured_at", "received_at"])
     version = snapshot.write_version(merge_readings(base, newest_readings(readings)), table)
     return spark.read.parquet(snapshot.version_path(table, version))
