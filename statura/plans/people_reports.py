@@ -270,3 +270,34 @@ def stratified_sample_by_gender(spark: SparkSession, data_dir: str, fraction: fl
     rows = _people(spark, data_dir, "id", "gender", "height", "site", "measured_at")
     return bernoulli_sample(rows, fraction, seed)
 
+
+
+def site_monthly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, gender and UTC month: count and mean height, and the drift from the site's mean.
+
+    Rows need a height and a measurement time; NULL site and NULL gender are
+    groups of their own.  The site mean (per site and gender, over all
+    months) is merged from the monthly (total, n) states, so the people
+    table is scanned once; the join is between two small aggregates.
+    """
+    rows = _people(spark, data_dir, "site", "gender", "height", "measured_at").where(
+        F.col("height").isNotNull() & F.col("measured_at").isNotNull()
+    )
+    month = F.trunc(utc_date(F.col("measured_at")), "month")
+    monthly = summary.sum_count_by_key(rows.withColumn("month", month), ["site", "gender", "month"], "height")
+    per_site = summary.merge_mean_states(monthly, ["site", "gender"]).select(
+        F.col("site").alias("_s"), F.col("gender").alias("_g"), F.col("mean").alias("site_mean")
+    )
+    joined = monthly.join(per_site, monthly["site"].eqNullSafe(per_site["_s"]) & monthly["gender"].eqNullSafe(per_site["_g"]))
+    mean = F.col("total").cast("double") / F.col("n")
+    return joined.select("site", "gender", "month", "n", mean.alias("mean"), "site_mean", (mean - F.col("site_mean")).alias("drift"))
+
+
+SITE_MONTHLY_DRIFT_SQL = """
+WITH r AS (SELECT site, gender, height, date_trunc('month', CAST(timezone('UTC', measured_at) AS DATE)) AS month
+           FROM people WHERE height IS NOT NULL AND measured_at IS NOT NULL),
+m AS (SELECT site, gender, CAST(month AS DATE) AS month, count(*) AS n, sum(height) AS total FROM r GROUP BY 1, 2, 3),
+s AS (SELECT site, gender, sum(total) / sum(n) AS site_mean FROM m GROUP BY 1, 2)
+SELECT m.site, m.gender, m.month, m.n, m.total / m.n AS mean, s.site_mean, m.total / m.n - s.site_mean AS drift
+FROM m JOIN s ON m.site IS NOT DISTINCT FROM s.site AND m.gender IS NOT DISTINCT FROM s.gender
+"""
