@@ -117,6 +117,15 @@ def read_running_means(spark, table_dir: str) -> DataFrame:
     return cur.select("gender", "n", "total", (F.col("total") / F.col("n")).alias("mean"))
 
 
+READING_FIELDS = [
+    StructField("reading_id", LongType()),
+    StructField("person_id", LongType()),
+    StructField("station", StringType()),
+    StructField("gender", StringType()),
+    StructField("height", IntegerType()),
+    StructField("measured_at", TimestampType()),
+    StructField("received_at", TimestampType()),
+]
 LATEST_COLUMNS = ["reading_id", "gender", "height", "measured_at"]
 LATEST_SCHEMA = StructType(
     [
@@ -221,6 +230,17 @@ def flush_open_windows(spark, out_dir: str, state_dir: str) -> None:
         snapshot.write_once(cur, f"{out_dir.rstrip('/')}/batch_id=final")
 
 
+def read_late_readings(spark, late_dir: str) -> DataFrame:
+    """Late first deliveries of the hourly job: the reading, the window it missed and its delay in seconds."""
+    late = spark.read.schema(StructType(READING_FIELDS)).option("recursiveFileLookup", "true").parquet(late_dir)
+    delay = micros_between(F.col("measured_at"), F.col("received_at")) / F.lit(1_000_000.0)
+    return late.select(
+        *[f.name for f in READING_FIELDS],
+        utc_hour_start(F.col("measured_at")).alias("missed_window"),
+        delay.alias("delay_s"),
+    )
+
+
 def read_hourly_stats(spark, out_dir: str) -> DataFrame:
     """Finished windows: window_start, gender, n, mean, highest.
 

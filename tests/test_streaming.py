@@ -93,7 +93,8 @@ def test_hourly_windows_drop_late_readings(spark, scratch_dir):
     )
     h8, h13 = T0, T0 + dt.timedelta(hours=5)
     assert got == [(h8, None, 1, 170), (h8, "F", 1, 160), (h8, "M", 3, 201), (h13, "F", 1, 162), (h13, "m", 1, 150)]
-    assert spark.read.option("recursiveFileLookup", "true").parquet(late).select("reading_id").distinct().collect()[0][0] == 7
+    late_rows = readings.read_late_readings(spark, late).collect()
+    assert [(r.reading_id, r.missed_window, r.delay_s) for r in late_rows] == [(7, T0, 190 * 60.0)]
 
 
 def test_line_ingest_survives_restart(spark, scratch_dir):
