@@ -8,7 +8,7 @@ the columns it needs, so the Parquet scan prunes the rest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statura.functions.times import utc_date
@@ -285,12 +285,13 @@ def site_monthly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     month = F.trunc(utc_date(F.col("measured_at")), "month")
     monthly = summary.sum_count_by_key(rows.withColumn("month", month), ["site", "gender", "month"], "height")
-    per_site = summary.merge_mean_states(monthly, ["site", "gender"]).select(
-        F.col("site").alias("_s"), F.col("gender").alias("_g"), F.col("mean").alias("site_mean")
-    )
-    joined = monthly.join(per_site, monthly["site"].eqNullSafe(per_site["_s"]) & monthly["gender"].eqNullSafe(per_site["_g"]))
+    # The window runs over the monthly aggregate (a few rows per site and gender), not over rows.
+    site = Window.partitionBy("site", "gender")
+    site_mean = F.sum("total").over(site).cast("double") / F.sum("n").over(site)
     mean = F.col("total").cast("double") / F.col("n")
-    return joined.select("site", "gender", "month", "n", mean.alias("mean"), "site_mean", (mean - F.col("site_mean")).alias("drift"))
+    return monthly.select(
+        "site", "gender", "month", "n", mean.alias("mean"), site_mean.alias("site_mean"), (mean - site_mean).alias("drift")
+    )
 
 
 SITE_MONTHLY_DRIFT_SQL = """
