@@ -11,6 +11,9 @@ Layout:
     operators/  reusable DataFrame operators (aggregates, ordering, ...)
     plans/      the jobs: one function per report, taking (spark, data_dir)
     streaming/  Structured Streaming jobs over arriving files and readings
+
+Run a job from the command line with
+``python -m statura <module>.<function> <data_dir> [--param name=value] [--out folder]``.
 """
 
 __version__ = "0.1.0"
