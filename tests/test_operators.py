@@ -104,3 +104,12 @@ def test_command_line_runner_writes_a_job_result(spark, small_dir, scratch_dir):
 
     main(["people_reports.sum_by_gender", small_dir, "--out", f"{scratch_dir}/sums"])
     assert spark.read.parquet(f"{scratch_dir}/sums").count() == spark.read.parquet(f"{small_dir}/people.parquet").select("gender").distinct().count()
+
+
+def test_command_line_parameters_reach_the_job(spark, small_dir, scratch_dir):
+    from statura.__main__ import main
+
+    main(["people_reports.height_stats_overall", small_dir, "--param", "threshold=190", "--out", f"{scratch_dir}/o"])
+    got = spark.read.parquet(f"{scratch_dir}/o").first().at_least
+    people = spark.read.parquet(f"{small_dir}/people.parquet")
+    assert got == people.where("height >= 190").count()
