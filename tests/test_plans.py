@@ -85,3 +85,8 @@ def test_csv_files_are_parsed_once(spark, small_dir, job):
     # Two record patterns and one field pattern make one parse of a file.
     optimized = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert optimized.count("regexp_extract_all") == 3
+
+
+def test_site_drift_scans_people_once(spark, small_dir):
+    p = plan(people_reports.site_monthly_drift(spark, small_dir))
+    assert p.count("FileScan parquet") == 1
