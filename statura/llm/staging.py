@@ -1,0 +1,19 @@
+"""Tables written to the shared folder between steps of an operator."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from statura.sources.workdir import fresh_dir
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back.
+
+    Later steps then survive lost executors without recomputing it, and the
+    planner knows its size, so it broadcasts small tables and splits hot keys
+    of large ones.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
