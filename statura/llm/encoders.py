@@ -36,6 +36,7 @@ class _UnitIds(dict):
         self.tokenizer, self.typecode, self.lead = tokenizer, typecode, lead
         self.starts = self if starts is None else starts
         self.merges, self.letters = tokenizer.model.tokenize, ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.ascii_lead = self.letters(lead + "a")[0][0][:-1]  # ASCII letters stand for themselves
         self.lowers = self.library("A") == self.library("a")
         self.marks = {mark: self.library(mark) for mark in ".,\n"}
 
@@ -49,8 +50,9 @@ class _UnitIds(dict):
         if word != unit and unit.isascii():
             ids = self[word]
         elif word == unit and word.isalpha() and is_normalized("NFC", word):  # one word: the merges alone decide
-            ids = array(self.typecode, [t.id for t in self.merges(self.letters(self.lead + word)[0][0])]).tobytes()
-        elif unit[-1:] in (".", ",") and unit[:-1].isalpha():  # a word and one mark are separate pieces
+            letters = self.ascii_lead + word if word.isascii() else self.letters(self.lead + word)[0][0]
+            ids = array(self.typecode, [t.id for t in self.merges(letters)]).tobytes()
+        elif unit[-1:] in (".", ",") and word[:-1].isalpha():  # a word and one mark are separate pieces
             ids = self[unit[:-1]] + self.marks[unit[-1]]
         elif line := _one_line_end(unit):  # so is a single line end between other characters
             ids = self[line[1]] + self.marks["\n"] + self.starts[line[2]]

@@ -29,6 +29,7 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",  # open stores hold disk space ahead of need
 }
 
 
@@ -94,12 +95,16 @@ def exact_duplicates(
     equal to each other; repeated rows are copies even when they repeat the
     id; a null id comes after all others.  An empty table gives no rows.
     """
-    located = with_locator(docs)
+    return located_duplicates(with_locator(docs), id_col, text_col, digest, state_dir)
+
+
+def located_duplicates(located: DataFrame, id_col: str, text_col: str, digest: Callable[[Column], Column] = sha256, state_dir: str | None = None) -> DataFrame:
+    """``exact_duplicates`` of documents that already have their locator."""
     text = F.col("row")[text_col]
     rows = located.select(F.col("row")[id_col].alias("id"), "at", F.char_length(F.coalesce(text, F.lit(""))).alias("length"), squeezed(text).alias("squeezed"))
     rows = rows.withColumn("digest", digest(F.col("squeezed")))
     fingerprints = staged(rows.drop("squeezed"), "fingerprints")
-    groups = keepers(fingerprints, state_dir or fresh_dir(docs.sparkSession, "dedup-state"))
+    groups = keepers(fingerprints, state_dir or fresh_dir(located.sparkSession, "dedup-state"))
 
     # Grouping by the whole text compares the bytes of all documents that share a digest.
     texts = rows.groupBy("digest", "squeezed").agg(F.count("*").alias("n"))
@@ -118,7 +123,7 @@ def exact_duplicates(
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that stay, with all their columns."""
     located = with_locator(docs)
-    kept = exact_duplicates(docs, id_col, text_col).where("at = keep_at").select("at")
+    kept = located_duplicates(located, id_col, text_col).where("at = keep_at").select("at")
     return located.join(kept, "at", "left_semi").select("row.*")
 
 

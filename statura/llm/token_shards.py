@@ -29,7 +29,7 @@ from statura.llm.staging import staged
 from statura.sources.tables import read_table
 from statura.sources.workdir import fresh_dir
 
-SHARD_DOCUMENTS = 200_000  # intended documents per shard
+SHARD_DOCUMENTS = 20_000  # intended documents per shard
 READ_TOKENS = 1 << 20
 
 

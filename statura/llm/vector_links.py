@@ -25,7 +25,7 @@ from statura.llm.components import connected_components, settle
 from statura.llm.staging import staged
 from statura.sources.tables import read_table
 
-MISSED = 0.01  # probability of missing a pair exactly at the threshold
+MISSED = 0.001  # probability of missing a pair exactly at the threshold
 BUCKET_ROWS = 512  # intended size of a bucket
 PART_ROWS = 2048  # larger buckets are cut into parts, and each pair of parts meets in a group of its own
 CONFIDENCE = 4.0  # standard deviations of the estimate
