@@ -27,7 +27,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 LONG = 20  # characters of a string that may be a key
 STRINGS = re.compile(rf"[A-Za-z0-9+/_=-]{{{LONG},}}")
-WORDS = re.compile(r"[A-Za-z0-9+/_=-]{6,}")
+WORDS = re.compile(r"[A-Za-z0-9+/_=-]{3,}")
 
 SAMPLE_DOCUMENTS = 4_000  # expected number of documents to learn from
 SMOOTHING = 0.5
