@@ -45,7 +45,7 @@ def field_count(line: str | Column) -> Column:
 
     An empty line counts as one (empty) field, like Java's ``String.split``.
     """
-    return F.size(F.split(F.regexp_replace(_col(line), ",+$", ""), ",", -1))
+    return F.size(F.split(F.regexp_replace(_col(line), r",+\z", ""), ",", -1))
 
 
 def strict_int(text: str | Column, on_error: str = "null") -> Column:

@@ -34,6 +34,7 @@ _WRITE_OPTIONS = {
 
 _READ_OPTIONS = {
     "header": "false",
+    "lineSep": "\n",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",

@@ -36,23 +36,21 @@ def version_path(path: str, version: int) -> str:
     return f"{path.rstrip('/')}/{_PREFIX}{version:012d}"
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Version numbers whose folders hold a ``_SUCCESS`` marker, ascending."""
-    fs, hpath, jvm = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    versions = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                versions.append(int(name[len(_PREFIX):]))
-    return sorted(versions)
-
+def latest_version(spark: SparkSession, path: str, upto: int | None = None) -> int | None:
+    """The highest version (up to ``upto``) whose folder holds a ``_SUCCESS`` marker.
 
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    versions = committed_versions(spark, path)
-    return versions[-1] if versions else None
+    Looks from the newest down, so a long history costs one listing and
+    usually one check.
+    """
+    fs, hpath, _ = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+    versions = (int(name[len(_PREFIX):]) for name in names if name.startswith(_PREFIX))
+    for version in sorted((v for v in versions if upto is None or v <= upto), reverse=True):
+        if is_committed(spark, version_path(path, version)):
+            return version
+    return None
 
 
 def read_current(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -70,11 +68,11 @@ def read_before(spark: SparkSession, path: str, version: int, schema=None) -> Da
     A replayed write of version v rebuilds it from the versions before v, so
     replays give the same table as the first attempt.
     """
-    earlier = [v for v in committed_versions(spark, path) if v < version]
-    if not earlier:
+    earlier = latest_version(spark, path, version - 1)
+    if earlier is None:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(version_path(path, earlier[-1]))
+    return reader.parquet(version_path(path, earlier))
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:

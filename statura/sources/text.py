@@ -35,7 +35,7 @@ def write_text_lines(df: DataFrame, line: str, path: str, mode: str = "errorifex
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read back a text folder as a ``line`` column."""
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"))
 
 
 def pair_line(key: Column, value: Column) -> Column:

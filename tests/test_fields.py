@@ -31,6 +31,11 @@ AWKWARD = [
 ]
 
 
+def test_a_final_carriage_return_is_part_of_the_last_field(spark):
+    lines = spark.createDataFrame([("1,M,\r",), ("a,,\r",), ("1,M\r,205",), ("1,M,",)], "line string")
+    assert [r[0] for r in lines.select(failure_reason("line")).collect()] == ["bad_height", "bad_id", None, "few_fields"]
+
+
 def test_awkward_lines(spark):
     df = spark.createDataFrame([(l,) for l, _, _ in AWKWARD], "line string")
     got = df.select(line_key("line").alias("k"), line_value("line").alias("v")).collect()
