@@ -17,6 +17,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from statura.sources.workdir import staged
+
 
 def _null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
     cond = None
@@ -63,6 +65,7 @@ def percentile_rank(df: DataFrame, keys: Sequence[str], value: str, pct: str = "
         F.col(value).alias("_v"),
         ((F.col("_below") + F.lit(0.5) * F.col("_eq")) / F.col("_n")).alias(pct),
     )
+    stats = staged(stats, "ranks")  # of known size, so that the rows need no shuffle
     rows = df.where(F.col(value).isNotNull())
     on = _null_safe_on(rows, stats, [(k, f"_k{i}") for i, k in enumerate(keys)] + [(value, "_v")])
     return rows.join(stats, on).drop(*[f"_k{i}" for i in range(len(keys))], "_v")

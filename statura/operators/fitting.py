@@ -35,7 +35,7 @@ def value_histogram(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 # ------------------------------------------------------------ sigma clipping
 
 
-def sigma_clip(df: DataFrame, key: str, value: str, k: float = 3.0, max_rounds: int = 1_000) -> DataFrame:
+def sigma_clip(df: DataFrame, key: str, value: str, k: float = 3.0) -> DataFrame:
     """Per group: n, mean, stdev (population), rounds and removed after iterative k-sigma clipping.
 
     Each pass keeps the values within k deviations of the previous pass's
@@ -63,7 +63,7 @@ def sigma_clip(df: DataFrame, key: str, value: str, k: float = 3.0, max_rounds:
         F.lit(False).alias("done"),
     )
     v_dbl = F.col("v").cast("double")
-    for _ in range(max_rounds):
+    while True:
         joined = hist.join(state.select(F.col("g").alias("_g"), "bounds"), hist["g"].eqNullSafe(F.col("_g")))
         kept = F.forall("bounds", lambda b: F.abs(v_dbl - b["mean"]) <= F.lit(k) * b["sd"])
         moments = (
@@ -111,7 +111,7 @@ def sigma_clip(df: DataFrame, key: str, value: str, k: float = 3.0, max_rounds:
 # ---------------------------------------------------------------- two means
 
 
-def two_means(df: DataFrame, value: str, max_rounds: int = 10_000) -> DataFrame:
+def two_means(df: DataFrame, value: str) -> DataFrame:
     """1-D k-means with two clusters started at the lowest and highest value.
 
     Assignment goes to the nearer centre, ties to the first; centres move to
@@ -128,7 +128,7 @@ def two_means(df: DataFrame, value: str, max_rounds: int = 10_000) -> DataFrame:
         return spark.createDataFrame([], "cluster INT, centre DOUBLE, n BIGINT, lowest INT, highest INT, boundary DOUBLE")
     c1, c2 = float(lo_hi[0]), float(lo_hi[1])
     previous = None
-    for _ in range(max_rounds):
+    while True:
         first = F.abs(F.col("v") - F.lit(c1)) <= F.abs(F.col("v") - F.lit(c2))
         row = hist.agg(
             F.sum(F.when(first, F.col("c"))).alias("n1"),
@@ -177,11 +177,11 @@ def _mixture_loglik(x, w, p, m, s) -> float:
     return float((w * np.logaddexp(a, b)).sum())
 
 
-def _em(x: np.ndarray, w: np.ndarray, p: float, m: list[float], s: list[float], tol: float = 1e-12, max_iter: int = 20_000):
+def _em(x: np.ndarray, w: np.ndarray, p: float, m: list[float], s: list[float], tol: float = 1e-12):
     """EM for a two-component normal mixture on weighted points."""
     total = w.sum()
     ll = -math.inf
-    for _ in range(max_iter):
+    while True:
         a = math.log(p) + _normal_logpdf(x, m[0], s[0])
         b = math.log(1 - p) + _normal_logpdf(x, m[1], s[1])
         r = np.exp(a - np.logaddexp(a, b))

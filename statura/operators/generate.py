@@ -1,48 +1,19 @@
 """Reproducible synthetic populations and draws from a per-category normal model.
 
-Model tables (one row per category) are tiny by construction; they are read
-with a hard row limit and turned into literal expressions, so the row-level
-work needs no join and stays in generated code.
+A model table holds one row per category with ``mean`` and ``sd``.  It is
+joined to the rows, so Spark broadcasts it while it is small and nothing
+limits the number of categories.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statura.functions.draws import pick_index, standard_normal
 
-MAX_MODEL_ROWS = 10_000
-
-
-@dataclass(frozen=True)
-class GroupModel:
-    """Normal model of one category: mean, standard deviation and share."""
-
-    category: str
-    mean: float
-    sd: float
-    share: float = float("nan")
-
-
-def load_group_models(params: DataFrame, key: str = "gender") -> dict[str, GroupModel]:
-    """Read a small model table (category, mean, sd[, share]) into a dict.
-
-    Fails when the table holds more than ``MAX_MODEL_ROWS`` rows, the bound
-    that makes reading it into the driver safe.
-    """
-    cols = [key, "mean", "sd"] + (["share"] if "share" in params.columns else [])
-    rows = params.select(*cols).limit(MAX_MODEL_ROWS + 1).collect()
-    if len(rows) > MAX_MODEL_ROWS:
-        raise ValueError(f"model table has more than {MAX_MODEL_ROWS} rows")
-    return {
-        r[key]: GroupModel(r[key], float(r["mean"]), float(r["sd"]), float(r["share"]) if "share" in cols else float("nan"))
-        for r in rows
-    }
-
 
 def assign_random_category(df: DataFrame, id_col: str, categories: Sequence[str], seed: int = 42, out: str = "category") -> DataFrame:
     """Add a category drawn uniformly from ``categories`` by hashing the id (tag 'k')."""
@@ -50,35 +21,30 @@ def assign_random_category(df: DataFrame, id_col: str, categories: Sequence[str]
     return df.withColumn(out, F.get(F.array(*[F.lit(c) for c in categories]), idx))
 
 
-def normal_draw(key: Column, models: dict[str, GroupModel], z: Column) -> Column:
-    """mean + sd * z with the model of the row's key; NULL for an unknown key."""
-    expr = None
-    for name, m in models.items():
-        branch = key == F.lit(name)
-        value = F.lit(m.mean) + F.lit(m.sd) * z
-        expr = F.when(branch, value) if expr is None else expr.when(branch, value)
-    return expr.otherwise(F.lit(None).cast("double")) if expr is not None else F.lit(None).cast("double")
-
-
 def sample_normal_by_key(
-    df: DataFrame, id_col: str, key: str, models: dict[str, GroupModel], seed: int = 42, out: str = "draw"
+    df: DataFrame, id_col: str, key: str, params: DataFrame, seed: int = 42, out: str = "draw", params_key: str = "gender"
 ) -> DataFrame:
-    """Add ``draw = mean + sd * z``, the model chosen by key and z hashed from the id."""
-    return df.withColumn(out, normal_draw(F.col(key), models, standard_normal(seed, F.col(id_col))))
+    """Add ``draw = mean + sd * z``, the model chosen by key and z hashed from the id; NULL for an unknown key."""
+    model = params.select(F.col(params_key).alias("_key"), F.col("mean").alias("_mean"), F.col("sd").alias("_sd"))
+    draw = F.col("_mean") + F.col("_sd") * standard_normal(seed, F.col(id_col))
+    return df.join(model, df[key] == model["_key"], "left").withColumn(out, draw).drop("_key", "_mean", "_sd")
 
 
 def generate_population(
-    spark: SparkSession, n: int, models: Sequence[GroupModel], seed: int = 42, num_partitions: int | None = None
+    n: int, params: DataFrame, seed: int = 42, num_partitions: int | None = None, first: Sequence[str] = (), key: str = "gender"
 ) -> DataFrame:
     """(id, gender, height) for ids 1..n: a uniform category, then a truncated normal height.
 
-    The category index is floor(u('k') * len(models)) in the given model
-    order; heights are cut toward zero.  Output does not depend on
-    partitioning, so any slice of ids can be regenerated on its own.
+    The category index is floor(u('k') * categories), counted from 0 over the
+    names in ``first``, then the others by name; heights are cut toward zero.
+    Output does not depend on partitioning, so any slice of ids can be
+    regenerated on its own.
     """
-    ids = spark.range(1, n + 1, numPartitions=num_partitions).withColumnRenamed("id", "id")
-    names = [m.category for m in models]
-    with_gender = assign_random_category(ids, "id", names, seed, out="gender")
-    by_name = {m.category: m for m in models}
-    draw = normal_draw(F.col("gender"), by_name, standard_normal(seed, F.col("id")))
-    return with_gender.select("id", "gender", draw.cast("int").alias("height"))
+    known = F.array(*[F.lit(name) for name in first]).cast("array<string>")
+    place = F.array_position(known, F.col(key))
+    order = Window.orderBy(F.when(place > 0, place).asc_nulls_last(), key)  # one row per category
+    numbered = params.select((F.row_number().over(order) - 1).alias("_index"), F.col(key).alias("gender"), "mean", "sd")
+    ids = params.sparkSession.range(1, n + 1, numPartitions=num_partitions)
+    drawn = ids.withColumn("_index", pick_index(seed, "k", F.col("id"), params.count())).join(numbered, "_index")
+    height = F.col("mean") + F.col("sd") * standard_normal(seed, F.col("id"))
+    return drawn.select("id", "gender", height.cast("int").alias("height"))

@@ -83,9 +83,9 @@ def read_upserted(
 ) -> DataFrame:
     """Current table of ``upsert_delta``: the latest base merged with the deltas written after it."""
     base_path = f"{table_path.rstrip('/')}/base"
-    versions = [v for v in snapshot.committed_versions(spark, base_path) if upto is None or v <= upto]
-    base = spark.read.schema(schema).parquet(snapshot.version_path(base_path, versions[-1])) if versions else None
-    deltas = _deltas(spark, table_path, schema, versions[-1] if versions else None, upto)
+    version = snapshot.latest_version(spark, base_path, upto)
+    base = spark.read.schema(schema).parquet(snapshot.version_path(base_path, version)) if version is not None else None
+    deltas = _deltas(spark, table_path, schema, version, upto)
     parts = [p.select(*keys, *columns) for p in (base, deltas) if p is not None]
     if not parts:
         return spark.createDataFrame([], schema)
@@ -115,9 +115,9 @@ def read_accumulated(
 ) -> DataFrame:
     """Current totals of ``accumulate_delta``: the latest base plus the deltas written after it."""
     base_path = f"{table_path.rstrip('/')}/base"
-    versions = [v for v in snapshot.committed_versions(spark, base_path) if upto is None or v <= upto]
-    base = spark.read.schema(schema).parquet(snapshot.version_path(base_path, versions[-1])) if versions else None
-    deltas = _deltas(spark, table_path, schema, versions[-1] if versions else None, upto)
+    version = snapshot.latest_version(spark, base_path, upto)
+    base = spark.read.schema(schema).parquet(snapshot.version_path(base_path, version)) if version is not None else None
+    deltas = _deltas(spark, table_path, schema, version, upto)
     parts = [p.select(*keys, *sums) for p in (base, deltas) if p is not None]
     if not parts:
         return spark.createDataFrame([], schema)

@@ -11,7 +11,7 @@ shuffle; files are bounded in size while their number grows with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -139,27 +139,20 @@ def csv_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     A file without any good record with a height gets one row with gender NULL.
     """
     parsed = parse_files(read_table(spark, data_dir, FILES, ["path", "content"]))
-    with_height = F.filter("records", lambda r: r["good"] & r["height"].isNotNull())
-    per_file = parsed.select(
-        "path",
-        F.size("records").cast("bigint").alias("records"),
-        F.size(F.filter("records", lambda r: r["good"])).cast("bigint").alias("good"),
-        with_height.alias("_h"),
+    records = parsed.select("path", F.explode_outer("records").alias("r"))
+    counted = F.coalesce(F.col("r.good") & F.col("r.height").isNotNull(), F.lit(False))
+    groups = records.groupBy("path", counted.alias("counted"), F.when(counted, F.col("r.gender")).alias("gender")).agg(
+        F.count("r").alias("all"), F.count_if("r.good").alias("good"), F.sum("r.height").alias("total")
     )
-    genders = F.array_distinct(F.transform("_h", lambda r: r["gender"]))
-
-    def per_gender(g: Column) -> Column:
-        mine = F.filter("_h", lambda r: r["gender"].eqNullSafe(g))
-        total = F.aggregate(mine, F.lit(0).cast("bigint"), lambda acc, r: acc + r["height"].cast("bigint"))
-        n = F.size(mine).cast("bigint")
-        return F.struct(g.alias("gender"), n.alias("n"), (total / n).alias("mean"))
-
-    empty = F.array(
-        F.struct(F.lit(None).cast("string").alias("gender"), F.lit(0).cast("bigint").alias("n"), F.lit(None).cast("double").alias("mean"))
+    # The window runs over the few groups of a file.
+    file = Window.partitionBy("path")
+    whole = groups.select(
+        "path", "gender", "counted", "total", F.col("all").alias("n"),
+        F.sum("all").over(file).alias("records"), F.sum("good").over(file).alias("good"), F.max("counted").over(file).alias("any"),
     )
-    groups = F.when(F.size("_h") > 0, F.transform(genders, per_gender)).otherwise(empty)
-    return per_file.select("path", "records", "good", F.explode(groups).alias("g")).select(
-        "path", "g.gender", "records", "good", "g.n", "g.mean"
+    return whole.where(F.col("counted") == F.col("any")).select(
+        "path", "gender", "records", "good", F.when(F.col("counted"), F.col("n")).otherwise(F.lit(0)).cast("bigint").alias("n"),
+        F.when(F.col("counted"), F.col("total") / F.col("n")).alias("mean"),
     )
 
 

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statura.functions.draws import standard_normal
-from statura.operators.generate import load_group_models, normal_draw
+from statura.operators.generate import sample_normal_by_key
 from statura.sources.tables import read_table
 
 
@@ -16,10 +15,9 @@ def synthetic_height_substitute(spark: SparkSession, data_dir: str, seed: int =
     Draws hash the id, so rows of one person get the same draw; a gender
     without a model gets NULL.
     """
-    models = load_group_models(read_table(spark, data_dir, "group_params"))
     people = read_table(spark, data_dir, "people", ["id", "gender"])
-    draw = normal_draw(F.col("gender"), models, standard_normal(seed, F.col("id")))
-    return people.select("id", "gender", draw.alias("draw"), draw.cast("int").alias("synthetic"))
+    drawn = sample_normal_by_key(people, "id", "gender", read_table(spark, data_dir, "group_params"), seed)
+    return drawn.select("id", "gender", "draw", F.col("draw").cast("int").alias("synthetic"))
 
 
 SYNTHETIC_HEIGHT_SUBSTITUTE_SQL = """
@@ -35,15 +33,12 @@ FROM d LEFT JOIN group_params p ON d.gender = p.gender
 def population_fit_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed share, mean and deviation per model gender, with pass flags at five standard errors.
 
-    People rows are scanned once (filtered to the model's genders in the
-    scan); the total N is a window over the per-gender result, which has one
-    row per model gender.
+    People rows are scanned once and reduced to one row per gender before the
+    join with the model; the total N, over the model's genders, is a window
+    over that result.
     """
     params = read_table(spark, data_dir, "group_params", ["gender", "mean", "sd", "share"])
-    names = list(load_group_models(params))
-    people = read_table(spark, data_dir, "people", ["gender", "height"]).where(
-        F.col("gender").isin(names) & F.col("height").isNotNull()
-    )
+    people = read_table(spark, data_dir, "people", ["gender", "height"]).where(F.col("height").isNotNull())
     stats = people.groupBy("gender").agg(
         F.count(F.lit(1)).alias("n"), F.sum("height").alias("_total"), F.stddev_pop("height").alias("stdev")
     )

@@ -15,6 +15,7 @@ from statura.functions.times import utc_date
 from statura.operators import distribution, ordering, summary
 from statura.operators.sampling import bernoulli_sample
 from statura.sources.tables import read_table
+from statura.sources.workdir import staged
 
 PEOPLE = "people"
 QUARTILES_AND_P99 = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
@@ -150,13 +151,14 @@ SELECT gender, count(*) AS rows, count(height) AS with_height FROM people GROUP
 def height_outlier_flags(spark: SparkSession, data_dir: str, limit: float = 4.0) -> DataFrame:
     """Measurements more than ``limit`` population deviations from their gender's mean.
 
-    Per-gender statistics are a small aggregate joined back null-safely on
-    gender; adaptive execution broadcasts it once its size is known.
+    Per-gender statistics are written first and joined back null-safely on
+    gender: their size is then known and people need no shuffle.
     """
     rows = _people(spark, data_dir, "id", "gender", "height", "measured_at").where(F.col("height").isNotNull())
     stats = rows.groupBy("gender").agg(
         (F.sum("height") / F.count("height")).alias("_mean"), F.stddev_pop("height").alias("_sd")
     ).withColumnRenamed("gender", "_g")
+    stats = staged(stats, "height-stats")
     joined = rows.join(stats, rows["gender"].eqNullSafe(stats["_g"]))
     # try_divide: a group with a single distinct height has a zero deviation.
     z = F.try_divide(F.col("height") - F.col("_mean"), F.col("_sd"))
@@ -278,7 +280,7 @@ def site_monthly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows need a height and a measurement time; NULL site and NULL gender are
     groups of their own.  The site mean (per site and gender, over all
     months) is merged from the monthly (total, n) states, so the people
-    table is scanned once; the join is between two small aggregates.
+    table is scanned once.
     """
     rows = _people(spark, data_dir, "site", "gender", "height", "measured_at").where(
         F.col("height").isNotNull() & F.col("measured_at").isNotNull()

@@ -76,44 +76,55 @@ def read_deduped(spark, out_dir: str, schema) -> DataFrame:
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(out_dir)
 
 
+ALERT_COLUMNS = ["reading_id", "person_id", "station", "height", "measured_at"]
+
+
 def tall_alerts(readings: DataFrame, out_dir: str, checkpoint_dir: str, threshold: int = 200):
-    """Writer that appends one alert per reading with height >= threshold (values as stored)."""
-    alerts = (
-        readings.where(F.col("height") >= F.lit(threshold))
-        .dropDuplicates(["reading_id"])
-        .select("reading_id", "person_id", "station", "height", "measured_at")
-    )
+    """Writer that appends one alert per reading whose first delivery has height >= threshold."""
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        tall = new_first_deliveries(batch).where(F.col("height") >= F.lit(threshold))
+        snapshot.write_once(tall.select(*ALERT_COLUMNS), batch_folder(out_dir, batch_id))
+
     return (
-        alerts.writeStream.format("parquet")
-        .outputMode("append")
+        first_delivery_updates(readings)
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .option("path", out_dir)
+        .foreachBatch(append_new)
     )
 
 
-def running_means(readings: DataFrame, table_dir: str, checkpoint_dir: str):
-    """Writer keeping a per-gender (n, total) table, updated in place each micro-batch.
+def read_tall_alerts(spark, out_dir: str) -> DataFrame:
+    """The alerts written by ``tall_alerts``."""
+    return read_deduped(spark, out_dir, StructType(READING_FIELDS)).select(*ALERT_COLUMNS)
+
+
+MEANS_SCHEMA = StructType([StructField("gender", StringType()), StructField("n", LongType()), StructField("total", LongType())])
 
-    Spark's streaming aggregation holds the running state; each batch's
-    changed genders replace their rows in a versioned table (version = batch id).
+
+def running_means(readings: DataFrame, table_dir: str, checkpoint_dir: str, compact_every: int = 10):
+    """Writer keeping per-gender (n, total) over the first delivery of each reading.
+
+    Each micro-batch adds the counts of the readings that are new in it as a
+    delta (merge-on-read).
     """
-    counted = readings.where(F.col("height").isNotNull()).dropDuplicates(["reading_id"])
-    sums = counted.groupBy("gender").agg(F.count(F.lit(1)).alias("n"), F.sum("height").cast("bigint").alias("total"))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = snapshot.read_before(spark, table_dir, batch_id)
-        table = batch if prev is None else prev.join(batch, prev["gender"].eqNullSafe(batch["gender"]), "left_anti").unionByName(batch)
-        snapshot.write_version(table.select("gender", "n", "total"), table_dir, batch_id)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        first = new_first_deliveries(batch).where(F.col("height").isNotNull())
+        counts = first.groupBy("gender").agg(F.count(F.lit(1)).alias("n"), F.sum("height").alias("total"))
+        accumulate_delta(table_dir, counts, ["gender"], ["n", "total"], batch_id, compact_every)
 
-    return sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(publish)
+    return (
+        first_delivery_updates(readings)
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(add)
+    )
 
 
 def read_running_means(spark, table_dir: str) -> DataFrame:
     """The current per-gender running table with its mean."""
-    cur = snapshot.read_current(spark, table_dir)
-    if cur is None:
-        return spark.createDataFrame([], "gender STRING, n BIGINT, total BIGINT, mean DOUBLE")
+    cur = read_accumulated(spark, table_dir, MEANS_SCHEMA, ["gender"], ["n", "total"])
     return cur.select("gender", "n", "total", (F.col("total") / F.col("n")).alias("mean"))
 
 

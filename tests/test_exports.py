@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from statura.operators.generate import GroupModel, generate_population
+from statura.operators.generate import generate_population
 from statura.plans import csv_files, exports
 from statura.sources.csv import scan_csv_records, write_csv_records
 
@@ -72,9 +74,9 @@ def test_gender_split_layout(spark, odd_dir, scratch_dir):
 
 
 def test_generator_is_partition_independent_and_fits_model(spark):
-    models = [GroupModel("M", 180.0, 10.0), GroupModel("F", 160.0, 10.0)]
-    a = generate_population(spark, 10_000, models, seed=42, num_partitions=1)
-    b = generate_population(spark, 10_000, models, seed=42, num_partitions=7)
+    models = spark.createDataFrame([("F", 160.0, 10.0), ("M", 180.0, 10.0)], "gender string, mean double, sd double")
+    a = generate_population(10_000, models, seed=42, num_partitions=1, first=["M", "F"])
+    b = generate_population(10_000, models, seed=42, num_partitions=7, first=["M", "F"])
     assert a.exceptAll(b).count() == 0
     stats = {r.gender: r for r in a.groupBy("gender").agg(F.count("*").alias("n"), F.avg("height").alias("m"), F.stddev_pop("height").alias("s")).collect()}
     assert abs(stats["M"].n - 5000) <= 250 and abs(stats["F"].n - 5000) <= 250
@@ -85,6 +87,41 @@ def test_generator_is_partition_independent_and_fits_model(spark):
     assert a.agg(F.min("id"), F.max("id"), F.count_distinct("id")).first() == (1, 10_000, 10_000)
 
 
+def test_any_number_of_models(spark):
+    models = spark.range(12_000).selectExpr("CAST(id AS STRING) AS gender", "CAST(id AS DOUBLE) AS mean", "0D AS sd")
+    people = generate_population(5_000, models)
+    assert people.count() == 5_000
+    assert people.where("CAST(gender AS INT) != height").count() == 0
+
+
+def test_sorted_export_writes_files_in_rank_order(spark, small_dir, scratch_dir):
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        exports.sort_heights_export(spark, small_dir, out_dir=f"{scratch_dir}/sorted")
+    finally:
+        spark.conf.unset(key)
+    files = sorted(f for f in os.listdir(f"{scratch_dir}/sorted") if f.startswith("part-"))
+    ranks = [r for f in files for r in pq.read_table(f"{scratch_dir}/sorted/{f}")["rank"].to_pylist()]
+    assert len(files) > 1 and ranks == list(range(1, len(ranks) + 1))
+
+
+def test_carriage_returns_survive_the_exports(spark, scratch_dir):
+    # Values made up for the test.
+    rows = [(1, "x\ry", 170, "a\r\nb", None), (2, "M\r", 205, None, None), (3, "F", None, "", None)]
+    people = spark.createDataFrame(rows, exports.PEOPLE_SCHEMA)
+    people.write.parquet(f"{scratch_dir}/people.parquet")
+    assert sorted(map(tuple, exports.people_csv_export(spark, scratch_dir).collect())) == rows
+    assert exports.pairs_text_export(spark, scratch_dir).count() == 3
+
+
+def test_population_report_adds_up(spark, small_dir):
+    rows = [r.asDict() for r in exports.generated_population_report(spark, small_dir, n=3_000).collect()]
+    n = {(r["section"], r["gender"]): r["n"] for r in rows}
+    assert n["all", None] == 3_000 == n["by_gender", "M"] + n["by_gender", "F"]
+    assert n["extremes", "M"] == n["by_gender", "M"] == n["stats_M", "M"] and n["extremes", "F"] == n["by_gender", "F"]
+
+
 def test_csv_preview_takes_first_files(spark, odd_dir):
     rows = csv_files.quoted_csv_preview(spark, odd_dir).collect()
     assert len(rows) == 5

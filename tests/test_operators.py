@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statura.operators import ordering, records, summary, tokens
-from statura.operators.generate import GroupModel, assign_random_category, sample_normal_by_key
+from statura.operators.generate import assign_random_category, sample_normal_by_key
 from statura.sources.text import scan_text_lines, scan_whole_files, write_pairs_text, write_text_lines
 
 # Made-up raw lines for the test.
@@ -58,7 +58,8 @@ def test_random_category_and_normal_draws(spark):
     cats = assign_random_category(ids, "id", ["M", "F"], seed=7)
     share = cats.where("category = 'M'").count() / 2000
     assert 0.45 < share < 0.55
-    drawn = sample_normal_by_key(cats, "id", "category", {"M": GroupModel("M", 180.0, 10.0)}, seed=7)
+    models = spark.createDataFrame([("M", 180.0, 10.0)], "gender string, mean double, sd double")
+    drawn = sample_normal_by_key(cats, "id", "category", models, seed=7)
     assert drawn.where("category = 'F' AND draw IS NOT NULL").count() == 0
     m = drawn.where("category = 'M'").agg(F.avg("draw")).first()[0]
     assert abs(m - 180) < 1.5

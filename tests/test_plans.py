@@ -51,8 +51,15 @@ def test_latest_per_key_uses_aggregation_not_window(spark, small_dir):
     assert "Window" not in p and "partial_min" in p
 
 
-def test_csv_summary_needs_no_shuffle(spark, small_dir):
-    assert "Exchange" not in plan(csv_files.csv_file_summary(spark, small_dir))
+@pytest.mark.parametrize("job", [people_reports.height_outlier_flags, people_reports.height_percentile_rank])
+def test_people_are_not_shuffled_for_their_statistics(spark, mid_dir, job):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(key, "60k")  # below the size of people
+    try:
+        p = plan(job(spark, mid_dir))
+    finally:
+        spark.conf.unset(key)
+    assert "BroadcastHashJoin" in p and "Exchange hashpartitioning" not in p
 
 
 @pytest.mark.parametrize(

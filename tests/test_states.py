@@ -43,7 +43,7 @@ def test_upsert_is_idempotent(spark, scratch_dir):
     first = upsert_first(table, updates, ["k"], order, ["v", "ts"]).orderBy("k").collect()
     again = upsert_first(table, updates, ["k"], order, ["v", "ts"]).orderBy("k").collect()
     assert first == again == sorted(first)
-    assert snapshot.committed_versions(spark, table) == [0, 1]
+    assert snapshot.latest_version(spark, table) == 1
 
 
 def test_latest_by_id_is_a_fixed_point(spark, odd_dir, scratch_dir):
@@ -62,6 +62,17 @@ def test_upsert_repeat_changes_nothing(spark, odd_dir, scratch_dir):
     assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
 
 
+def test_a_long_history_costs_one_check(spark, scratch_dir, monkeypatch):
+    table = f"{scratch_dir}/long"
+    for version in range(8):
+        snapshot.write_version(spark.range(1), table, version)
+    checked = []
+    real = snapshot.is_committed
+    monkeypatch.setattr(snapshot, "is_committed", lambda spark, folder: checked.append(folder) or real(spark, folder))
+    assert snapshot.latest_version(spark, table) == 7 and len(checked) == 1
+    assert snapshot.latest_version(spark, table, upto=3) == 3 and len(checked) == 2
+
+
 def test_uncommitted_versions_are_invisible(spark, scratch_dir):
     table = f"{scratch_dir}/snap"
     snapshot.write_version(spark.createDataFrame([(1,)], "x int"), table)

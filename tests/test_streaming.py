@@ -59,10 +59,22 @@ def test_dedup_writes_first_delivery_once(spark, scratch_dir):
 
 def test_tall_alerts_once_per_reading(spark, scratch_dir):
     _run_in_two_parts(spark, scratch_dir, lambda s: readings.tall_alerts(s, f"{scratch_dir}/out", f"{scratch_dir}/ck"))
-    got = sorted(r.reading_id for r in spark.read.parquet(f"{scratch_dir}/out").collect())
+    got = sorted(r.reading_id for r in readings.read_tall_alerts(spark, f"{scratch_dir}/out").collect())
     assert got == [3, 7]
 
 
+def test_only_the_first_delivery_counts(spark, scratch_dir):
+    # Made-up repeats that bring another height, also after a restart.
+    arrivals = [[_r(1, 1, "M", 180, 0, 1), _r(1, 1, "M", 210, 0, 2), _r(2, 2, "M", None, 0, 3)], [_r(1, 1, "M", 220, 0, 9), _r(2, 2, "M", 205, 0, 9), _r(3, 3, "M", 200, 0, 9)]]
+    landing = f"{scratch_dir}/landing"
+    for batch in arrivals:
+        _land(spark, landing, batch)
+        run_until_drained(readings.tall_alerts(landing_stream(spark, landing, READINGS_SCHEMA), f"{scratch_dir}/alerts", f"{scratch_dir}/ck1"))
+        run_until_drained(readings.running_means(landing_stream(spark, landing, READINGS_SCHEMA), f"{scratch_dir}/means", f"{scratch_dir}/ck2"))
+    assert [r.reading_id for r in readings.read_tall_alerts(spark, f"{scratch_dir}/alerts").collect()] == [3]
+    assert [tuple(r) for r in readings.read_running_means(spark, f"{scratch_dir}/means").collect()] == [("M", 2, 380, 190.0)]
+
+
 def test_running_means(spark, scratch_dir):
     _run_in_two_parts(spark, scratch_dir, lambda s: readings.running_means(s, f"{scratch_dir}/t", f"{scratch_dir}/ck"))
     got = {r.gender: (r.n, r.total) for r in readings.read_running_means(spark, f"{scratch_dir}/t").collect()}
