@@ -5,8 +5,8 @@ strings.  Other long strings are judged by two character Markov models, one of
 random strings and one of ordinary identifiers and words: a string whose
 characters follow each other much more as in random ones is a secret too.
 Both models learn from labelled samples of the corpus itself, the assigned
-values being the random strings and shorter words around them the ordinary ones
-(a longer one might be a secret that no pattern knows).
+values being the random strings and the words around them the ordinary ones
+(but for long ones with digits, which may be secrets that no pattern knows).
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 LONG = 20  # characters of a string that may be a key
 STRINGS = re.compile(rf"[A-Za-z0-9+/_=-]{{{LONG},}}")
 WORDS = re.compile(r"[A-Za-z0-9+/_=-]{3,}")
+DIGIT = re.compile(r"[0-9]")
 
 SAMPLE_DOCUMENTS = 4_000  # expected number of documents to learn from
 SMOOTHING = 0.5
@@ -103,7 +104,7 @@ def learn_strings(docs: DataFrame, id_col: str, text_col: str, sample: int = SAM
                 values = [m[2] for m in ASSIGN.finditer(text) if len(m[2]) >= 6] + ACCESS.findall(text) + HEX.findall(text)
                 tables[True] += transitions(values)
                 words = WORDS.findall(HEX.sub(" ", ACCESS.sub(" ", ASSIGN.sub(" ", text))))
-                tables[False] += transitions([w for w in words if len(w) < LONG])
+                tables[False] += transitions([w for w in words if len(w) < LONG or not DIGIT.search(w)])
         for secret, table in tables.items():
             a, b = np.nonzero(table)
             yield pd.DataFrame({"secret": secret, "a": a, "b": b, "n": table[a, b]})
