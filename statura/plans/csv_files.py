@@ -19,6 +19,7 @@ from statura.functions.csv_records import record_fields, split_records
 from statura.functions.fields import strict_bigint_unsigned, strict_int
 from statura.sources.split_write import ROWS, read_kind, write_rows_and_quarantine
 from statura.sources.tables import read_table
+from statura.sources.text import path_within, scan_whole_files
 from statura.sources.workdir import fresh_dir
 
 FILES = "height_files"
@@ -168,3 +169,27 @@ def csv_height_means_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     good = recs.where(F.col("good") & F.col("height").isNotNull())
     sums = good.groupBy("gender").agg(F.count(F.lit(1)).alias("n"), F.sum("height").cast("bigint").alias("total"))
     return sums.select("gender", "n", "total", (F.col("total") / F.col("n")).alias("mean"))
+
+
+LINE_SCHEMA = StructType([StructField("path", StringType()), StructField("line_no", LongType()), StructField("record_no", LongType()), StructField("line", StringType())])
+
+
+def csv_folder_to_lines(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Convert a folder of uploaded CSV files to plain ``id,gender,height`` lines: path, line_no, line.
+
+    Good records without a height, or with a comma or line end in the gender,
+    cannot be such a line.  They go to ``<out_dir>/records/kind=quarantine``
+    with path and record_no.  ``<out_dir>/text`` holds the lines as text, in a
+    folder per upload; their order is that of the records.
+    """
+    files = scan_whole_files(spark, folder).withColumn("path", path_within(F.col("path"), folder, spark))
+    good = file_records(parse_files(files)).where("good")
+    fits = F.col("height").isNotNull() & ~F.col("gender").rlike(r"[,\r\n]")
+    in_file = Window.partitionBy("path").orderBy("record_no")  # one upload's records, which one task has parsed together
+    tagged = good.select("path", "record_no", F.concat_ws(",", "id", "gender", "height").alias("line"), fits.alias("_ok"))
+    numbered = tagged.select("path", F.count_if("_ok").over(in_file).alias("line_no"), "record_no", F.when(F.col("_ok"), F.col("line")).alias("line"), "_ok")
+    write_rows_and_quarantine(numbered, "_ok", f"{out_dir}/records")
+    lines = read_kind(spark, f"{out_dir}/records", LINE_SCHEMA, ROWS, ["path", "line_no", "line"])
+    ordered = lines.repartition("path").sortWithinPartitions("path", "line_no")
+    ordered.select("path", F.col("line").alias("value")).write.partitionBy("path").text(f"{out_dir}/text")
+    return lines

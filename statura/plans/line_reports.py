@@ -22,7 +22,7 @@ from statura.functions.fields import failure_reason, line_id, line_key, line_val
 from statura.operators import summary, tokens
 from statura.sources.split_write import ROWS, read_kind, write_rows_and_quarantine
 from statura.sources.tables import read_table
-from statura.sources.text import pair_line, read_text_lines
+from statura.sources.text import load_text_folder, pair_line, read_text_lines
 from statura.sources.workdir import fresh_dir
 
 LINES = "height_lines"
@@ -197,6 +197,17 @@ FROM t LEFT JOIN g ON contains(g.line, t.token) GROUP BY token
 """
 
 
+def text_folder_reports(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Load a folder of text files and run the means and extremes jobs on it; returns the numbered lines.
+
+    Writes ``<out_dir>/means`` and ``<out_dir>/extremes``, the two reports.
+    """
+    lines = load_text_folder(spark, folder, f"{out_dir}/loaded")
+    means_job(lines).report.write.parquet(f"{out_dir}/means")
+    extremes_job(lines).report.write.parquet(f"{out_dir}/extremes")
+    return lines
+
+
 # ------------------------------------------------------------ other reports
 
 

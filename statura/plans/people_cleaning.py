@@ -22,6 +22,11 @@ def clean_height(height: Column) -> Column:
     return F.when(height.between(100, 250), height).when(height.between(1000, 2500), F.floor(height / 10)).cast("int")
 
 
+def cleaned_people(people: DataFrame) -> DataFrame:
+    """People with cleaned genders and heights, equal rows once."""
+    return people.withColumns({"gender": clean_gender(F.col("gender")), "height": clean_height(F.col("height"))}).select(*PEOPLE).distinct()
+
+
 def people_clean_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """People with one spelling per gender and heights in centimetres, equal rows once.
 
@@ -37,7 +42,7 @@ def people_clean_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     ]
     changed = both.select("id", F.explode(F.array_compact(F.array(*changes))).alias("change")).select("id", "change.*")
     changed.write.parquet(f"{out}/changes")
-    cleaned = both.select("id", F.col("new_gender").alias("gender"), F.col("new_height").alias("height"), "site", "measured_at").distinct()
+    cleaned = cleaned_people(people)
     cleaned.write.parquet(f"{out}/people")
     return spark.read.schema(cleaned.schema).parquet(f"{out}/people")
 
