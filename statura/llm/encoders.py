@@ -16,13 +16,17 @@ from unicodedata import is_normalized
 
 import numpy as np
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 MAX_UNITS = 1 << 19  # units remembered per worker process; then the memory starts afresh
 
 _split_units = re.compile(r" (?=\S)").split
+_word_and_marks = re.compile(r"(\w+?)([!-&(-/:-@\[-`{-~]+)").fullmatch  # all ASCII marks but the apostrophe
 _one_line_end = re.compile(r"(\S+)\n(\S+)").fullmatch
 
+# Byte-level vocabularies write a byte as its Latin-1 character where that is visible, else as one from 256 up.
+_visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LETTERS = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if b not in _visible)}
+
 
 class _UnitIds(dict):
     """Ids (packed little-endian) of each unit of a text, encoded on first use.
@@ -35,10 +39,10 @@ class _UnitIds(dict):
         super().__init__()
         self.tokenizer, self.typecode, self.lead = tokenizer, typecode, lead
         self.starts = self if starts is None else starts
-        self.merges, self.letters = tokenizer.model.tokenize, ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.ascii_lead = self.letters(lead + "a")[0][0][:-1]  # ASCII letters stand for themselves
+        self.merges = tokenizer.model.tokenize
+        self.written_lead = lead.translate(BYTE_LETTERS)
         self.lowers = self.library("A") == self.library("a")
-        self.marks = {mark: self.library(mark) for mark in ".,\n"}
+        self.line_end = self.library("\n")
 
     def library(self, text: str) -> bytes:
         return array(self.typecode, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -50,12 +54,12 @@ class _UnitIds(dict):
         if word != unit and unit.isascii():
             ids = self[word]
         elif word == unit and word.isalpha() and is_normalized("NFC", word):  # one word: the merges alone decide
-            letters = self.ascii_lead + word if word.isascii() else self.letters(self.lead + word)[0][0]
-            ids = array(self.typecode, [t.id for t in self.merges(letters)]).tobytes()
-        elif unit[-1:] in (".", ",") and word[:-1].isalpha():  # a word and one mark are separate pieces
-            ids = self[unit[:-1]] + self.marks[unit[-1]]
+            letters = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = array(self.typecode, [t.id for t in self.merges(self.written_lead + letters)]).tobytes()
+        elif (pieces := _word_and_marks(unit)) and pieces[1].lower().isalpha():  # a word and the marks after it are separate pieces
+            ids = self[pieces[1]] + self.starts[pieces[2]]
         elif line := _one_line_end(unit):  # so is a single line end between other characters
-            ids = self[line[1]] + self.marks["\n"] + self.starts[line[2]]
+            ids = self[line[1]] + self.line_end + self.starts[line[2]]
         else:
             ids = self.library(self.lead + unit)
         self[unit] = ids
