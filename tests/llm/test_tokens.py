@@ -15,7 +15,7 @@ from statura.llm.byte_pairs import byte_encoding
 from statura.llm.encoders import TextEncoder
 
 ALPHABET = list("aab  \n\n'''srelltdvmAZ.,!123é") + [chr(c) for c in (9, 11, 13, 0x1C, 0x1F, 0x85, 0xA0, 0x3000, 0x301, 0x4E00, 0x1F600, 0x661, 0x130, 0x3A3)]
-ODD = [None, "", " ", "word", "  a  b ", "İstanbul ΣΣ. x", "<|endoftext|> it's 's", "x" * 3_000, "Ein Satz, der geht.\nNoch einer. " * 3_000, "same", "same"]
+ODD = [None, "", " ", "word", "  a  b ", "İstanbul ΣΣ. x", "éİ{$ ΑΣ!? a_b__ don't!!! él***", "<|endoftext|> it's 's", "x" * 3_000, "Ein Satz, der geht.\nNoch einer. " * 3_000, "same", "same"]
 
 
 @pytest.fixture(scope="session")
