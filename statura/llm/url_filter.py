@@ -89,15 +89,15 @@ def shares(edges: DataFrame) -> DataFrame:
 def judged(pages: DataFrame, rules: list[Rule], threshold: float = 0.5, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per page: id, host, path, rule, verdict, distrust (share, null where a host is unknown).
 
-    Null URLs have an empty host; null pages have no links.  Repeated rows are
-    judged each.
+    Null URLs have an empty host, which no link touches; null pages have no
+    links.  Repeated rows are judged each.
     """
     host, path = host_and_path(F.col(url_col))
     split = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"), F.col(html_col).alias("html"))
     found = split.withColumn("found", longest_rule(rules, F.col("host"), F.col("path"))).select("id", "host", "path", "found.*", "html")
 
     links = found.select(F.col("host").alias("src"), F.explode(F.regexp_extract_all("html", F.lit(LINK_HOST), 1)).alias("to"))
-    edges = links.select("src", lowered(F.col("to")).alias("dst")).where("src != dst").groupBy("src", "dst").agg(F.count("*").alias("links"))
+    edges = links.select("src", lowered(F.col("to")).alias("dst")).where("src not in ('', dst)").groupBy("src", "dst").agg(F.count("*").alias("links"))
     edges = staged(edges, "edges")
     hosts = found.groupBy("host").agg(
         F.count("*").alias("pages"), F.count_if(F.col("verdict") == "allow").alias("allowed"), F.count_if(F.col("verdict") == "block").alias("blocked")

@@ -28,6 +28,7 @@ from statura.sources.tables import read_table
 from statura.sources.workdir import fresh_dir
 
 ARCHIVE_BYTES = 1 << 30
+INDEX_ENTRIES = 1 << 18  # intended number of captures merged by one task
 UNKNOWN_TIME = "1970-01-01T00:00:00Z"
 ENTRY = "url_key string, captured_at string, id long, archive string, offset long, length long"
 ORDER = ["url_key", "captured_at", "id", "archive", "offset"]
@@ -108,7 +109,9 @@ def merged(runs: list[list[tuple]]) -> Iterator[tuple]:
 
 
 def write_archives(pages: DataFrame, out_dir: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", time_col: str | None = None) -> DataFrame:
-    """Write every page and return the index: one row per capture, ordered by URL key, time and id.
+    """Write every page and return the index, one row per capture.
+
+    The files of the index, taken in order of name, are ordered by URL key, time and id.
 
     Null pages have an empty payload, pages without a time the start of 1970.
     Repeated rows are captures of their own; copies with a null id revisit the
@@ -154,7 +157,8 @@ def write_archives(pages: DataFrame, out_dir: str, id_col: str = "page_id", url_
         entries = merged([sorted(run) for run in parts.values()])  # an exchange may swap the blocks of a run
         yield pd.DataFrame(entries, columns=["url_key", "captured_at", "id", "archive", "offset", "length"])
 
-    return staged(runs.repartitionByRange(*ORDER).mapInPandas(merge, ENTRY), "captures")
+    ranges = max(1, -(-runs.count() // INDEX_ENTRIES))
+    return staged(runs.repartitionByRange(ranges, *ORDER).mapInPandas(merge, ENTRY), "captures")
 
 
 def read_archives(index: DataFrame) -> DataFrame:
