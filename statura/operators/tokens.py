@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statura.functions.fields import field_at, strict_int
@@ -25,12 +25,8 @@ def count_matching(df: DataFrame, line: str, tokens: Sequence[str]) -> DataFrame
     return one_row.select(F.inline(rows))
 
 
-def category_profile(df: DataFrame, line: str, tokens: Sequence[str], value_index: int = 2) -> DataFrame:
-    """(token, n, lowest, highest) over the lines containing each token.
-
-    lowest and highest range over the value field of matching lines where
-    that field passes the strict 32-bit integer rule.
-    """
+def profile_aggregates(line: str, tokens: Sequence[str], value_index: int = 2) -> list[Column]:
+    """Per token ``i`` the columns n<i>, lo<i> and hi<i> of ``category_profile``."""
     value = strict_int(field_at(line, value_index))
     aggs = []
     for i, t in enumerate(tokens):
@@ -40,7 +36,16 @@ def category_profile(df: DataFrame, line: str, tokens: Sequence[str], value_inde
             F.min(F.when(hit, value)).alias(f"lo{i}"),
             F.max(F.when(hit, value)).alias(f"hi{i}"),
         ]
-    one_row = df.agg(*aggs)
+    return aggs
+
+
+def category_profile(df: DataFrame, line: str, tokens: Sequence[str], value_index: int = 2) -> DataFrame:
+    """(token, n, lowest, highest) over the lines containing each token.
+
+    lowest and highest range over the value field of matching lines where
+    that field passes the strict 32-bit integer rule.
+    """
+    one_row = df.agg(*profile_aggregates(line, tokens, value_index))
     rows = F.array(
         *[
             F.struct(
