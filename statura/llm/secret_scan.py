@@ -4,9 +4,10 @@ Patterns find assigned passwords and tokens, access keys and long hexadecimal
 strings.  Other long strings are judged by two character Markov models, one of
 random strings and one of ordinary identifiers and words: a string whose
 characters follow each other much more as in random ones is a secret too.
-Both models learn from labelled samples of the corpus itself, the assigned
-values being the random strings and the words around them the ordinary ones
-(but for long ones with digits, which may be secrets that no pattern knows).
+Both models learn from the whole corpus, however rare its secrets are: the
+strings that a pattern finds are the random ones and the words around them the
+ordinary ones (but for long ones with digits, which may be secrets that no
+pattern knows).
 """
 
 from __future__ import annotations
@@ -30,7 +31,6 @@ STRINGS = re.compile(rf"[A-Za-z0-9+/_=-]{{{LONG},}}")
 WORDS = re.compile(r"[A-Za-z0-9+/_=-]{3,}")
 DIGIT = re.compile(r"[0-9]")
 
-SAMPLE_DOCUMENTS = 4_000  # expected number of documents to learn from
 SMOOTHING = 0.5
 MIN_PER_CHARACTER = 1.0  # log-likelihood ratio, in nats
 MIN_DISTINCT = 8  # different characters; rules such as ------ are no secrets
@@ -55,15 +55,17 @@ def codes(string: str) -> np.ndarray:
 
 def transitions(strings: list[str]) -> np.ndarray:
     """How often each character follows each other one."""
-    counts = np.zeros((128, 128), dtype=np.int64)
-    for s in strings:
-        c = codes(s)
-        np.add.at(counts, (c[:-1], c[1:]), 1)
+    c = codes("\n".join(strings)).astype(np.int64)
+    counts = np.bincount(c[:-1] * 128 + c[1:], minlength=128 * 128).reshape(128, 128)
+    counts[ord("\n")] = counts[:, ord("\n")] = 0  # from one string to the next
     return counts
 
 
 def ratio_table(random: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
-    """Log-likelihood ratio of every character pair; zero where nothing was learned."""
+    """Log-likelihood ratio of every character pair; zero without ordinary strings.
+
+    Without random samples all characters count as equally likely in them.
+    """
     used = np.zeros(128, dtype=bool)
     used[codes("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-")] = True
 
@@ -74,7 +76,7 @@ def ratio_table(random: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
         smooth = counts + 20 * prior
         return np.log(np.where(used, smooth / smooth.sum(axis=1, keepdims=True), 1))
 
-    if not random.sum() or not ordinary.sum():
+    if not ordinary.sum():
         return np.zeros((128, 128))
     return log_share(random) - log_share(ordinary)
 
@@ -92,10 +94,8 @@ def random_spans(text: str, table: np.ndarray, known: list[Span]) -> list[Span]:
     return found
 
 
-def learn_strings(docs: DataFrame, id_col: str, text_col: str, sample: int = SAMPLE_DOCUMENTS) -> np.ndarray:
-    """The ratio table, from about ``sample`` documents chosen by a hash of their id."""
-    share = sample / max(1, docs.count())
-    chosen = docs.where(F.pmod(F.xxhash64(F.col(id_col), F.lit(9)), F.lit(1_000_000)) < share * 1_000_000)
+def learn_strings(docs: DataFrame, text_col: str) -> np.ndarray:
+    """The ratio table, from the strings of all documents."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tables = {True: np.zeros((128, 128), dtype=np.int64), False: np.zeros((128, 128), dtype=np.int64)}
@@ -109,7 +109,7 @@ def learn_strings(docs: DataFrame, id_col: str, text_col: str, sample: int = SAM
             a, b = np.nonzero(table)
             yield pd.DataFrame({"secret": secret, "a": a, "b": b, "n": table[a, b]})
 
-    counts = chosen.select(F.col(text_col).alias("text")).mapInPandas(counted, "secret boolean, a int, b int, n long")
+    counts = docs.select(F.col(text_col).alias("text")).mapInPandas(counted, "secret boolean, a int, b int, n long")
     tables = {True: np.zeros((128, 128)), False: np.zeros((128, 128))}
     for r in counts.groupBy("secret", "a", "b").agg(F.sum("n").alias("n")).collect():  # at most two rows per pair of characters
         tables[r["secret"]][r["a"], r["b"]] = r["n"]
@@ -122,7 +122,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Spans read ``kind:start:end`` in code points, end exclusive, joined by
     commas in order of start, then kind.  Null and empty texts have none.
     """
-    table = learn_strings(docs, id_col, text_col)
+    table = learn_strings(docs, text_col)
 
     def scanned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -149,7 +149,7 @@ def redacted(text: str | None, table: np.ndarray, mark: str) -> str | None:
 
 def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length_col: str = "n_chars", mark: str = "[secret]") -> DataFrame:
     """All documents with their secrets replaced, and ``length_col``, where there is one, brought up to date."""
-    table = learn_strings(docs, id_col, text_col)
+    table = learn_strings(docs, text_col)
 
     def cleaned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
