@@ -28,6 +28,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 LONG = 20  # characters of a string that may be a key
 STRINGS = re.compile(rf"[A-Za-z0-9+/_=-]{{{LONG},}}")
+PIECES = re.compile(r"[A-Za-z0-9+]+")  # between the separators / _ = and -
 WORDS = re.compile(r"[A-Za-z0-9+/_=-]{3,}")
 DIGIT = re.compile(r"[0-9]")
 
@@ -81,16 +82,47 @@ def ratio_table(random: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
     return log_share(random) - log_share(ordinary)
 
 
+def random_stretches(string: str, scores: np.ndarray) -> list[tuple[int, int]]:
+    """Where a string looks random, as (start, end); ``scores`` has a value for each pair of neighbours.
+
+    That is all of it or, where other words hide a key, the stretches between
+    separators that no neighbouring piece would take further above the
+    threshold (maximal scoring subsequences, found in one pass).
+    """
+    if len(set(string)) >= MIN_DISTINCT and scores.mean() >= MIN_PER_CHARACTER:
+        return [(0, len(string))]
+    above = np.r_[0, np.cumsum(scores - MIN_PER_CHARACTER)].tolist()
+    runs: list[tuple[int, int, int]] = []  # start, end and the nearest run before that starts lower
+    for piece in PIECES.finditer(string):
+        start, end = piece.span()
+        if above[end - 1] <= above[start]:
+            continue
+        lower = len(runs) - 1
+        while True:
+            while lower >= 0 and above[runs[lower][0]] >= above[start]:
+                lower = runs[lower][2]
+            if lower < 0 or above[runs[lower][1] - 1] >= above[end - 1]:
+                break
+            start, before = runs[lower][0], runs[lower][2]
+            del runs[lower:]
+            lower = before
+        runs.append((start, end, lower))
+    return [(start, end) for start, end, _ in runs if end - start >= LONG and len(set(string[start:end])) >= MIN_DISTINCT]
+
+
 def random_spans(text: str, table: np.ndarray, known: list[Span]) -> list[Span]:
-    """Long strings that look random and touch no span found before."""
-    found = []
+    """Stretches of long strings that look random, outside the spans found before."""
+    found, known = [], sorted(known)
     for m in STRINGS.finditer(text):
-        start, end = m.span()
-        if any(start < e and s < end for s, e, _ in known):
-            continue
-        c = codes(m[0])
-        if len(set(m[0])) >= MIN_DISTINCT and table[c[:-1], c[1:]].mean() >= MIN_PER_CHARACTER:
-            found.append((start, end, "random"))
+        at, rests = m.start(), []
+        for start, end, _ in known:
+            if start < m.end() and end > at:
+                rests.append((at, start))
+                at = end
+        for start, end in [*rests, (at, m.end())]:
+            if end - start >= LONG:
+                c = codes(text[start:end])
+                found += [(start + a, start + b, "random") for a, b in random_stretches(text[start:end], table[c[:-1], c[1:]])]
     return found
 
 
