@@ -5,7 +5,9 @@ fixed table; a linear softmax over that mean gives the language.  Embeddings
 and softmax are trained together by stochastic gradient descent in numpy on a
 bounded sample of labelled documents.  A part of the sample that training does
 not see calibrates the scores and sets the score under which a prediction is
-rejected.
+rejected.  The scores only weigh the known languages against each other, so a
+text is also rejected when its n-grams are much rarer in all of them than those
+of the held-out documents.
 """
 
 from __future__ import annotations
@@ -61,25 +63,36 @@ def grams(text: str | None) -> Iterator[np.ndarray]:
 
 @dataclass
 class LanguageModel:
-    """``table`` holds every n-gram's share in the score of each language."""
+    """``table`` holds every n-gram's share in the score of each language and, last, its rarity.
+
+    ``rarest`` has the highest mean rarity accepted in each language; a text of
+    n n-grams may exceed it by ``spread`` / sqrt(n), since short ones vary more.
+    """
 
     languages: list[str]
     table: np.ndarray
     bias: np.ndarray
     sharpness: float = 1.0
     threshold: float = 0.0
+    rarest: np.ndarray | None = None
+    spread: float = 0.0
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its calibrated probability; ``und`` and 0 without a letter."""
-        total, n = np.zeros(len(self.languages)), 0
+    def judge(self, text: str | None) -> tuple[str, float, bool]:
+        """The likeliest language, its calibrated probability and whether to accept it; ``und`` and 0 without a letter."""
+        total, n = np.zeros(len(self.languages) + 1), 0
         for rows in grams(text):
             total += self.table[rows].sum(axis=0, dtype=np.float64)
             n += len(rows)
         if not n or not self.languages:
-            return UNKNOWN, 0.0
-        shares = softmax(self.sharpness * (total / n + self.bias))
+            return UNKNOWN, 0.0, False
+        shares = softmax(self.sharpness * (total[:-1] / n + self.bias))
         best = int(shares.argmax())
-        return self.languages[best], float(shares[best])
+        known = total[-1] / n <= self.rarest[best] + self.spread / np.sqrt(n)
+        return self.languages[best], float(shares[best]), bool(known and shares[best] >= self.threshold)
+
+    def predict(self, text: str | None) -> tuple[str, float]:
+        """The likeliest language and its calibrated probability."""
+        return self.judge(text)[:2]
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
@@ -87,16 +100,51 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
+def rarities(inputs: list[tuple[np.ndarray, np.ndarray]], target: np.ndarray) -> np.ndarray:
+    """Minus the logarithm of every n-gram's share, on average over the languages.
+
+    With equal parts of all languages, texts that mix them are no rarer.
+    """
+    shares = []
+    for lang in np.unique(target):
+        counts = np.full(BUCKETS, 0.5)
+        for i in np.flatnonzero(target == lang):
+            counts[inputs[i][0]] += inputs[i][1]
+        shares.append(counts / counts.sum())
+    return -np.log(np.mean(shares, axis=0))
+
+
+def rarity_limits(inputs: list[tuple[np.ndarray, np.ndarray]], target: np.ndarray, rarity: np.ndarray, languages: int) -> tuple[np.ndarray, float]:
+    """``rarest`` and ``spread`` of a model, from held-out documents.
+
+    The limit lies well above the 95th percentile, so that a few odd documents
+    do not move it, and higher where few were held out; a language without any
+    has none.
+    """
+    sizes = np.array([c.sum() for _, c in inputs])
+    means = np.array([rarity[r] @ c for r, c in inputs]) / sizes
+    squares = np.array([((rarity[r] - m) ** 2) @ c for (r, c), m in zip(inputs, means)]) / sizes
+    # Each letter starts an n-gram of every size, and these are rare together.
+    spread = float(np.sqrt(len(SIZES) * squares.mean()))
+    limits = np.full(languages, np.inf)
+    for lang in np.unique(target):
+        own = (means - spread / np.sqrt(sizes))[target == lang]
+        middle, high = np.quantile(own, [0.5, 0.95])
+        limits[lang] = high + max(0.5, 3 * (high - middle)) + 2 / np.sqrt(len(own))
+    return limits, spread
+
+
 def train(samples: pd.DataFrame, dimensions: int = 16, epochs: int = 8, rate: float = 2.0, seed: int = 1) -> LanguageModel:
     """Fit on rows of ``lang``, ``rows`` (distinct n-gram rows) and ``counts``.
 
-    Every fifth document is held out to scale the scores and to set the
-    threshold, which lies well below the lowest score of a right prediction.
+    Every fifth document is held out to scale the scores, to set the threshold,
+    which lies well below the lowest score of a right prediction, and to limit
+    how rare the n-grams of a text may be.
     """
     samples = samples.sort_values(["lang", "id"], ignore_index=True)
     languages = sorted(samples["lang"].unique())
     if not languages:
-        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0))
+        return LanguageModel([], np.zeros((BUCKETS, 1)), np.zeros(0))
     rng = np.random.default_rng(seed)
     target = samples["lang"].map({lang: i for i, lang in enumerate(languages)}).to_numpy()
     inputs = [(np.asarray(r), np.asarray(c, dtype=np.float32) / np.sum(c)) for r, c in zip(samples["rows"], samples["counts"])]
@@ -126,6 +174,10 @@ def train(samples: pd.DataFrame, dimensions: int = 16, epochs: int = 8, rate: fl
     shares = softmax(model.sharpness * scores)
     right = shares.max(axis=1)[shares.argmax(axis=1) == target[check]]
     model.threshold = float(min(0.5, 0.8 * right.min())) if len(right) else 0.0
+    counted = [(np.asarray(r), np.asarray(c, dtype=np.float64)) for r, c in zip(samples["rows"], samples["counts"])]
+    rarity = rarities([counted[i] for i in learn], target[learn])
+    model.rarest, model.spread = rarity_limits([counted[i] for i in check], target[check], rarity, len(languages))
+    model.table = np.column_stack([model.table, rarity]).astype(np.float32)
     return model
 
 
@@ -158,11 +210,10 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predicted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [shared.value.predict(t) for t in batch["text"]]
-            scores = np.array([s for _, s in found], dtype=np.float64)
-            names = [n for n, _ in found]
-            accepted = np.array([n != UNKNOWN for n in names], dtype=bool) & (scores >= shared.value.threshold)
-            yield batch.drop(columns="text").assign(lang_pred=names, score=scores, accepted=accepted)
+            found = [shared.value.judge(t) for t in batch["text"]]
+            scores = np.array([s for _, s, _ in found], dtype=np.float64)
+            accepted = np.array([a for _, _, a in found], dtype=bool)
+            yield batch.drop(columns="text").assign(lang_pred=[n for n, _, _ in found], score=scores, accepted=accepted)
 
     return docs.mapInPandas(predicted, schema)
 
