@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from statura.sources.workdir import staged
+
 
 def value_order(value: str, ascending: bool = True, tie_break: Sequence[str] = ()) -> list[Column]:
     """Order by value (NULLs last either way), then by tie-break columns ascending."""
@@ -81,3 +83,22 @@ def with_global_position(df: DataFrame, order: Sequence[Column], staging_path: s
         .withColumn(position, F.col("_offset") + row_in_part + F.lit(1))
         .drop(_POS, _PART, "_offset")
     )
+
+
+def with_value_before(df: DataFrame, key: str, order: Sequence[Column], value: str, before: str = "before") -> DataFrame:
+    """Every row with the last ``value`` that is not NULL among the earlier rows of its key.
+
+    ``order`` is ascending with NULLs first.  The rows are dealt out by ranges
+    of key and order, and each range is looked at alone; where a key goes on
+    from one range to the next, a table of at most one row per range brings the
+    value along.
+    """
+    ranges = staged(df.repartitionByRange(key, *order).withColumn(_PART, F.spark_partition_id()), "ranges")
+    inside = Window.partitionBy(_PART, key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    at = F.when(F.col(value).isNotNull(), F.struct(*order))
+    ends = ranges.groupBy(F.col(key).alias("_key"), F.col(_PART).alias("_to")).agg(F.max_by(value, at).alias("_end"))
+    ranges_before = Window.partitionBy("_key").orderBy("_to").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.withColumn("_carried", F.last("_end", ignorenulls=True).over(ranges_before)).drop("_end").where("_carried IS NOT NULL")
+    found = ranges.withColumn(before, F.last(value, ignorenulls=True).over(inside))
+    joined = found.join(F.broadcast(carried), (F.col(_PART) == F.col("_to")) & F.col(key).eqNullSafe(F.col("_key")), "left")
+    return joined.withColumn(before, F.coalesce(before, "_carried")).drop(_PART, "_key", "_to", "_carried")

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statura.operators.ordering import with_value_before
 from statura.plans.csv_files import csv_load
 from statura.plans.line_reports import tag_lines
 from statura.plans.people_cleaning import PEOPLE, clean_gender, clean_height, cleaned_people
@@ -50,18 +51,19 @@ def station_bias_against_survey(spark: SparkSession, data_dir: str) -> DataFrame
 
     ``readings`` counts first deliveries with a height of 100 to 250 cm,
     ``compared`` those with a survey height; ``bias`` and ``sd`` are mean and
-    population standard deviation of reading minus survey height.  A person's
-    few survey measurements are gathered in one row, so the join gives one row
-    per reading, and a person with very many readings can be split.
+    population standard deviation of reading minus survey height.  Survey
+    heights and readings are put in one order per person, in which each reading
+    takes the last survey height before it, however many rows a person has.
     """
     readings = read_table(spark, data_dir, "height_readings", ["reading_id", "person_id", "station", "height", "measured_at", "received_at"])
     first = readings.groupBy("reading_id").agg(F.min_by(F.struct("person_id", "station", "height", "measured_at"), "received_at").alias("r"))
-    counted = first.select("r.*").where(F.col("height").between(100, 250))
+    counted = first.select("r.*", F.xxhash64("reading_id").alias("tie")).where(F.col("height").between(100, 250))
     people = read_table(spark, data_dir, "people", ["id", "height", "measured_at"])
-    usable = people.where(F.col("height").between(100, 250) & F.col("measured_at").isNotNull())
-    surveyed = usable.groupBy(F.col("id").alias("person_id")).agg(F.collect_set(F.struct(F.col("measured_at").alias("at"), "height")).alias("survey"))
-    earlier = F.filter("survey", lambda s: s["at"] <= F.col("measured_at"))
-    compared = counted.join(surveyed, "person_id", "left").select("station", (F.col("height") - F.array_max(earlier)["height"]).alias("d"))
+    usable = people.where(F.col("height").between(100, 250) & F.col("measured_at").isNotNull() & F.col("id").isNotNull())
+    surveyed = usable.groupBy(F.col("id").alias("person_id"), "measured_at").agg(F.max("height").alias("survey"))
+    both = surveyed.withColumn("reading", F.lit(False)).unionByName(counted.withColumn("reading", F.lit(True)), allowMissingColumns=True)
+    in_time = [F.col(c) for c in ("measured_at", "reading", "tie")]
+    compared = with_value_before(both, "person_id", in_time, "survey").where("reading").select("station", (F.col("height") - F.col("before")).alias("d"))
     return compared.groupBy("station").agg(
         F.count("*").alias("readings"), F.count("d").alias("compared"), F.avg("d").alias("bias"), F.stddev_pop("d").alias("sd")
     )

@@ -53,6 +53,22 @@ def test_ordering(spark, lines):
     assert ordering.head_rows(kv, 2, [F.col("value")]).count() == 2
 
 
+def test_value_before_crosses_ranges(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        # One key has nearly all rows and long stretches without a value.
+        rows = [(None if i % 50 == 3 else 7 if i % 40 else i, i, i if i % 230 == 7 else None) for i in range(2000)]
+        df = spark.createDataFrame(rows, "k int, at int, v int")
+        got = {r["at"]: r["before"] for r in ordering.with_value_before(df, "k", [F.col("at")], "v").collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    last, expected = {}, {}
+    for k, at, v in rows:
+        expected[at] = last.get(k)
+        last[k] = last.get(k) if v is None else v
+    assert got == expected
+
+
 def test_random_category_and_normal_draws(spark):
     ids = spark.range(1, 2001)
     cats = assign_random_category(ids, "id", ["M", "F"], seed=7)

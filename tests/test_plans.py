@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from statura.plans import csv_files, feed_reports, line_reports, mean_states, model_checks, people_reports, people_tables
+from statura.plans import combined_reports, csv_files, feed_reports, line_reports, mean_states, model_checks, people_reports, people_tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -97,3 +97,8 @@ def test_csv_files_are_parsed_once(spark, small_dir, job):
 def test_site_drift_scans_people_once(spark, small_dir):
     p = plan(people_reports.site_monthly_drift(spark, small_dir))
     assert p.count("FileScan parquet") == 1
+
+
+def test_survey_heights_of_a_person_stay_in_rows_of_their_own(spark, small_dir):
+    p = plan(combined_reports.station_bias_against_survey(spark, small_dir))
+    assert "collect_set" not in p and "Window" in p
