@@ -17,9 +17,9 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from statura.functions.csv_records import record_fields, split_records
 from statura.functions.fields import strict_bigint_unsigned, strict_int
+from statura.sources.folders import scan_folder
 from statura.sources.split_write import ROWS, read_kind, write_rows_and_quarantine
 from statura.sources.tables import read_table
-from statura.sources.text import path_within, scan_whole_files
 from statura.sources.workdir import fresh_dir
 
 FILES = "height_files"
@@ -182,7 +182,7 @@ def csv_folder_to_lines(spark: SparkSession, folder: str, out_dir: str) -> DataF
     with path and record_no.  ``<out_dir>/text`` holds the lines as text, in a
     folder per upload; their order is that of the records.
     """
-    files = scan_whole_files(spark, folder).withColumn("path", path_within(F.col("path"), folder, spark))
+    files = scan_folder(spark, folder, f"{out_dir}/copies", wholetext=True).select(F.col("file").alias("path"), F.col("value").alias("content"))
     good = file_records(parse_files(files)).where("good")
     fits = F.col("height").isNotNull() & ~F.col("gender").rlike(r"[,\r\n]")
     in_file = Window.partitionBy("path").orderBy("record_no")  # one upload's records, which one task has parsed together

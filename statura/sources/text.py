@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from statura.sources.folders import scan_folder
+
 
 def scan_text_lines(spark: SparkSession, path: str, line_sep: str | None = "\n") -> DataFrame:
     """One ``line`` row per text line (blank lines included), with its file path.
@@ -28,26 +30,17 @@ def scan_whole_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def path_within(path: Column, folder: str, spark: SparkSession) -> Column:
-    """The part of a scanned file's path that follows ``folder``."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    root = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hpath).toString()
-    plain = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))  # scans give it as a URI, where a plus sign stands for itself
-    return F.substring(plain, len(root.rstrip("/")) + 2, 1 << 30)
-
-
 def load_text_folder(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """All text files of a folder and its subfolders as numbered lines: src_file, line_no, line.
 
     Lines end at LF, CR or CRLF; ``src_file`` is the path within the folder and
-    ``line_no`` counts from 1 in each file.  Files whose name starts with
+    ``line_no`` counts from 1 in each file.  Files whose own name starts with
     ``_`` or ``.`` are skipped.  Large files are read by several tasks: the
     lines go to ``<out_dir>/lines`` with their order within the split that held
     them, and the line counts of a file's earlier splits are added on reading.
     """
-    scanned = spark.read.option("recursiveFileLookup", "true").text(folder)
-    file = F.col("_metadata.file_path")
-    split = scanned.select(path_within(file, folder, spark).alias("src_file"), F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"))
+    scanned = scan_folder(spark, folder, f"{out_dir}/copies", skipped=("_", "."))
+    split = scanned.select(F.col("file").alias("src_file"), "split", F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"))
     split.write.parquet(f"{out_dir}/lines")
     lines = spark.read.schema(split.schema).parquet(f"{out_dir}/lines")
     sizes = lines.groupBy("src_file", "split").agg(F.min("at").alias("first"), F.count("*").alias("n"))

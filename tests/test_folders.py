@@ -49,6 +49,20 @@ def test_csv_folder_sets_aside_what_is_no_line(spark, scratch_dir):
     assert [r.value for r in spark.read.text(f"{scratch_dir}/out/text").collect()] == ["7,M,180", "10,,165", "7,M,180"]
 
 
+HIDDEN = ["_d/e.csv", ".f/g.csv", ".f/_h/fi.csv", ".f/.j.csv", "k._COPYING_", "_l=1/m.csv", "ff/_n=1.csv", "_metadata", ".c.csv", "a+b%20/[x]*.csv"]
+
+
+def test_names_that_look_temporary_are_read(spark, scratch_dir):
+    folder = Path(scratch_dir, "in {x}")
+    for n, name in enumerate(HIDDEN):
+        Path(folder, name).parent.mkdir(parents=True, exist_ok=True)
+        Path(folder, name).write_text(f"{n},M,170,\n")
+    found = csv_folder_to_lines(spark, str(folder), f"{scratch_dir}/csv").collect()
+    assert sorted((r.path, r.line) for r in found) == sorted((name, f"{n},M,170") for n, name in enumerate(HIDDEN) if not Path(name).name.startswith("_"))
+    lines = text_folder_reports(spark, str(folder), f"{scratch_dir}/text").collect()
+    assert sorted(r.src_file for r in lines) == sorted(name for name in HIDDEN if Path(name).name[0] not in "_.")
+
+
 def test_each_measurement_counts_once_per_source(spark, scratch_dir):
     t = [dt.datetime(2026, 1, day, tzinfo=dt.timezone.utc) for day in range(1, 5)]
     tables = {
