@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,18 +69,37 @@ def with_global_position(df: DataFrame, order: Sequence[Column], staging_path: s
     ``staging_path`` so the tags stay fixed; positions are then the
     partition's start offset plus the row index.
     """
-    spark = df.sparkSession
-    df.orderBy(*order).withColumn(_POS, F.monotonically_increasing_id()).write.mode("errorifexists").parquet(
-        staging_path
-    )
-    staged = spark.read.parquet(staging_path).withColumn(_PART, F.shiftright(F.col(_POS), _ROW_BITS))
-    counts = staged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_cnt"))
+    _tagged(df, order).write.mode("errorifexists").parquet(staging_path)
+    return _positioned(df.sparkSession.read.parquet(staging_path), position)
+
+
+def write_in_order(df: DataFrame, order: Sequence[Column], path: str, mode: str = "errorifexists", position: str = "rank") -> None:
+    """Write a global sort with 1-based positions; files in order of their names hold them in order.
+
+    The rows are shuffled once: the sorted partitions stay on the executors'
+    disks while they are counted and are then written as they lie.
+    """
+    tagged = _tagged(df, order).persist(StorageLevel.DISK_ONLY)
+    try:
+        _positioned(tagged, position).select(position, *df.columns).write.mode(mode).parquet(path)
+    finally:
+        tagged.unpersist()
+
+
+def _tagged(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    return df.orderBy(*order).withColumn(_POS, F.monotonically_increasing_id())
+
+
+def _positioned(tagged: DataFrame, position: str) -> DataFrame:
+    """Tagged rows, in their order, with positions instead of tags."""
+    rows = tagged.withColumn(_PART, F.shiftright(F.col(_POS), _ROW_BITS))
+    counts = rows.groupBy(_PART).agg(F.count(F.lit(1)).alias("_cnt"))
     # One row per sort partition: a small, bounded table.
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
     row_in_part = F.col(_POS).bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     return (
-        staged.join(F.broadcast(offsets), _PART)
+        rows.join(F.broadcast(offsets), _PART)
         .withColumn(position, F.col("_offset") + row_in_part + F.lit(1))
         .drop(_POS, _PART, "_offset")
     )

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -184,16 +184,12 @@ def height_extremes_report(
 ) -> DataFrame:
     """The extremes job; writes matching lines with a bad value to a quarantine.
 
-    The report is observed while the quarantine is written, so the lines are
-    scanned once.
+    Report and quarantine each scan the lines: both then stay in generated
+    code, which is faster than gathering the report during the write.
     """
-    seen = Observation()
-    lines = _lines(spark, data_dir, "src_file", "line_no", "line").observe(seen, *tokens.profile_aggregates("line", token_list))
-    job = extremes_job(lines, token_list)
+    job = extremes_job(_lines(spark, data_dir, "src_file", "line_no", "line"), token_list)
     job.quarantine.write.mode("errorifexists").parquet(out_dir or fresh_dir(spark, "height-extremes-quarantine"))
-    found = seen.get
-    rows = [(t, found[f"n{i}"], found[f"lo{i}"], found[f"hi{i}"]) for i, t in enumerate(token_list)]
-    return spark.createDataFrame(rows, "token string, n long, lowest int, highest int")
+    return job.report
 
 
 HEIGHT_EXTREMES_REPORT_SQL = """
