@@ -9,6 +9,12 @@ from statura.functions.times import MICROS_PER_SECOND, micros_between, utc_date
 from statura.sources.tables import read_table
 
 
+def first_deliveries(readings: DataFrame) -> DataFrame:
+    """Each reading once, as it was delivered first; ``received_at`` is left out."""
+    rest = [c for c in readings.columns if c not in ("reading_id", "received_at")]
+    return readings.groupBy("reading_id").agg(F.min_by(F.struct(*rest), "received_at").alias("first")).select("reading_id", "first.*")
+
+
 def late_reading_counts(spark: SparkSession, data_dir: str, allowed_lateness_s: int = 7200) -> DataFrame:
     """Per station and UTC day of measurement: rows, late rows, early rows and the largest delay.
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statura.operators.ordering import with_value_before
 from statura.sources.tables import read_table
 from statura.sources.workdir import fresh_dir
 
@@ -59,12 +60,12 @@ def remeasurement_error_by_site(spark: SparkSession, data_dir: str) -> DataFrame
     """Per site: repeated measurements, their mean change in height and the technical error of measurement.
 
     A repeat is compared with the same person's measurement just before it,
-    wherever that was taken.  The window runs over one person's few rows.
+    wherever that was taken, however many rows a person has.
     """
     people = read_table(spark, data_dir, "people", ["id", "height", "site", "measured_at"])
     rows = people.where(F.col("measured_at").isNotNull() & F.col("height").between(100, 250)).distinct()
-    in_time = Window.partitionBy("id").orderBy("measured_at", "height", F.col("site").asc_nulls_last())
-    repeats = rows.select("site", (F.col("height") - F.lag("height").over(in_time)).alias("d")).where(F.col("d").isNotNull())
+    in_time = [F.col("measured_at"), F.col("height"), F.col("site").isNull(), F.col("site")]
+    repeats = with_value_before(rows, "id", in_time, "height").select("site", (F.col("height") - F.col("before")).alias("d")).where("d IS NOT NULL")
     return repeats.groupBy("site").agg(
         F.count("*").alias("repeats"), F.avg("d").alias("mean_change"), F.sqrt(F.sum(F.col("d") * F.col("d")) / (2 * F.count("*"))).alias("error_cm")
     )
