@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statura.llm.byte_pairs import SPLIT_PATTERN, byte_encoding
-from statura.llm.exact_dedup import with_locator
 from statura.sources.tables import read_table
+from statura.sources.workdir import staged
 
 CHUNK = 1 << 16  # characters of a long text encoded by one task at a time
 OVERLAP = 256
@@ -112,7 +112,7 @@ def encoded(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col:
     Ids equal those of the tiktoken library for the whole text without special
     tokens.  Null and empty texts have no ids; repeated rows are encoded each.
     """
-    rows = with_locator(docs).select(F.col("row")[id_col].alias("id"), "at", F.coalesce(F.col("row")[text_col], F.lit("")).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     key = rows.schema["id"].dataType.simpleString()
     length = F.char_length("text")
 
@@ -121,6 +121,11 @@ def encoded(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col:
         for batch in batches:
             yield pd.DataFrame({"id": batch["id"], "ids": [encode(t) for t in batch["text"]]})
 
+    def chunks_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for row in (row for batch in batches for row in batch.itertuples(index=False)):
+            starts = range(0, len(row.text), chunk)
+            yield pd.DataFrame({"id": row.id, "at": row.at, "start": starts, "text": [row.text[s : s + chunk + overlap] for s in starts]})
+
     def long(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = piece_encoder(ranks_path)
         for batch in batches:
@@ -132,10 +137,10 @@ def encoded(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col:
         chunks = [Chunk(*part) for part in parts[["start", "text", "bounds", "offsets", "ids"]].itertuples(index=False)]
         return pd.DataFrame({"id": parts["id"].iloc[:1], "ids": [stitch(chunks, piece_encoder(ranks_path))]})
 
-    starts = F.explode(F.sequence(F.lit(0), length - 1, F.lit(chunk))).alias("start")
-    cut = rows.where(length > chunk).select("id", "at", "text", starts)
-    cut = cut.select("id", "at", F.col("start").cast("long"), F.substr("text", F.col("start") + 1, F.lit(chunk + overlap)).alias("text"))
-    parts = cut.repartition("at", "start").mapInPandas(long, f"id {key}, at string, start long, text string, bounds array<long>, offsets array<long>, ids binary")
+    # Numbered in storage, so that the chunks of a text find together again.
+    texts = staged(rows.where(length > chunk).withColumn("at", F.monotonically_increasing_id()), "long-texts")
+    cut = texts.mapInPandas(chunks_of, f"id {key}, at long, start long, text string")
+    parts = cut.repartition("at", "start").mapInPandas(long, f"id {key}, at long, start long, text string, bounds array<long>, offsets array<long>, ids binary")
     stitched = parts.groupBy("at").applyInPandas(whole, f"id {key}, ids binary")
     return rows.where(length <= chunk).select("id", "text").mapInPandas(short, f"id {key}, ids binary").unionByName(stitched)
 

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from statura.llm.files import open_input
 from statura.llm.words import words
+from statura.sources.files import open_input
 from statura.sources.tables import read_table
 from statura.sources.workdir import staged
 

@@ -55,6 +55,33 @@ def test_state_continues_with_new_files(spark, scratch_dir):
     assert {(r.id, r.keep_id, r.group_size) for r in later.collect()} == {(7, 2, 3), (2, 2, 3)}
 
 
+def test_rows_made_from_one_stored_row_are_documents_of_their_own(spark, scratch_dir):
+    stored = [(1, ["one text", "another", "one text", "another"]), (2, ["one  text"])]
+    spark.createDataFrame(stored, "doc_id long, texts array<string>").write.parquet(f"{scratch_dir}/stored")
+    rows = spark.read.parquet(f"{scratch_dir}/stored").select("doc_id", F.explode("texts").alias("text"), F.lit(3).alias("_metadata"))
+    kept = exact_dedup.drop_exact_duplicates(rows)
+    assert kept.columns == rows.columns
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, "another"), (2, "one  text")]
+    assert simhash.drop_near_duplicates(rows).count() == 2
+
+
+@pytest.mark.parametrize("made", [False, True])
+def test_a_repeated_run_counts_nothing_twice_and_reads_earlier_texts(spark, scratch_dir, made):
+    state, weak = f"{scratch_dir}/state", lambda text: F.lit("same")
+
+    def run(name, rows):
+        rows = spark.createDataFrame(rows, "doc_id long, text string")
+        if not made:
+            rows.write.mode("ignore").parquet(f"{scratch_dir}/{name}")
+            rows = spark.read.parquet(f"{scratch_dir}/{name}")
+        return {(r.id, r.keep_id, r.group_size) for r in exact_dedup.exact_duplicates(rows, digest=weak, state_dir=state).collect()}
+
+    assert run("a", [(1, "x"), (2, "x"), (3, "y")]) == {(1, 1, 2), (2, 1, 2), (3, 3, 1)}
+    if not made:
+        assert run("a", [(1, "x"), (2, "x"), (3, "y")]) == {(1, 1, 2), (2, 1, 2), (3, 3, 1)}
+    assert run("b", [(4, "x"), (0, "z"), (5, "y y")]) == {(4, 1, 3), (0, 0, 1), (5, 5, 1)}
+
+
 def slow_fingerprint(text, words):
     tokens = (text or "").encode().lower().split()
     if not tokens:
