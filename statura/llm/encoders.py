@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from array import array
 from functools import lru_cache
+from operator import attrgetter
 from unicodedata import is_normalized
 
 import numpy as np
@@ -20,6 +21,8 @@ from tokenizers import Tokenizer
 MAX_UNITS = 1 << 19  # units remembered per worker process; then the memory starts afresh
 
 _split_units = re.compile(r" (?=\S)").split
+_has_bare_space = re.compile(r" (?:\s|\Z)").search
+_id_of = attrgetter("id")
 _word_and_marks = re.compile(r"(\w+?)([!-&(-/:-@\[-`{-~]+)").fullmatch  # all ASCII marks but the apostrophe
 _one_line_end = re.compile(r"(\S+)\n(\S+)").fullmatch
 
@@ -51,12 +54,12 @@ class _UnitIds(dict):
         if len(self) >= MAX_UNITS:
             self.clear()
         word = unit.lower() if self.lowers else unit
-        if word != unit and unit.isascii():
+        if unit.isascii() and word != unit:
             ids = self[word]
-        elif word == unit and word.isalpha() and is_normalized("NFC", word):  # one word: the merges alone decide
+        elif word == unit and word.isalpha() and (word.isascii() or is_normalized("NFC", word)):  # one word: the merges alone decide
             letters = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
-            ids = array(self.typecode, [t.id for t in self.merges(self.written_lead + letters)]).tobytes()
-        elif (pieces := _word_and_marks(unit)) and pieces[1].lower().isalpha():  # a word and the marks after it are separate pieces
+            ids = array(self.typecode, map(_id_of, self.merges(self.written_lead + letters))).tobytes()
+        elif (pieces := _word_and_marks(unit)) and pieces[1].lower().isalpha() and is_normalized("NFC", pieces[1]):  # a word and the marks after it are separate pieces
             ids = self[pieces[1]] + self.starts[pieces[2]]
         elif line := _one_line_end(unit):  # so is a single line end between other characters
             ids = self[line[1]] + self.line_end + self.starts[line[2]]
@@ -79,7 +82,8 @@ class TextEncoder:
         self._units = _UnitIds(tokenizer, code, " ", self._starts) if spaced else self._starts
 
     def encode(self, text: str | None, end_id: int | None = None) -> np.ndarray:
-        head, *rest = _split_units(text or "")
+        text = text or ""
+        head, *rest = _split_units(text) if _has_bare_space(text) else text.split(" ")
         ids = self._starts[head] + b"".join(map(self._units.__getitem__, rest))
         if end_id is not None:
             ids += self.dtype.type(end_id).tobytes()

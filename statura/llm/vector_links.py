@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,9 +30,11 @@ MISSED = 0.001  # probability of missing a pair exactly at the threshold
 BUCKET_ROWS = 512  # intended size of a bucket
 PART_ROWS = 2048  # larger buckets are cut into parts, and each pair of parts meets in a group of its own
 CONFIDENCE = 4.0  # standard deviations of the estimate
+ROUNDING = 1e-5  # of estimates, which are in single precision
 STRIP = 256
 
 
+@lru_cache(maxsize=4)
 def rotation(dimensions: int, seed: int) -> np.ndarray:
     q, r = np.linalg.qr(np.random.default_rng(seed).normal(size=(dimensions, dimensions)))
     return q * np.sign(np.diag(r))
@@ -72,18 +75,20 @@ def linker(threshold: float):
         vectors = np.stack(rows["vector"]).astype(np.float64)
         n, d = vectors.shape
         unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        turned = unit @ rotation(d, 0)
-        signs = np.unpackbits(np.frombuffer(b"".join(rows["code"]), np.uint8).reshape(n, -1), axis=1, count=d) * 2.0 - 1
+        turned = (unit @ rotation(d, 0)).astype(np.float32)
+        signs = np.unpackbits(np.frombuffer(b"".join(rows["code"]), np.uint8).reshape(n, -1), axis=1, count=d) * np.float32(2) - 1
         factor = rows["factor"].to_numpy()
-        margin = CONFIDENCE * np.sqrt(np.maximum(0, 1 - factor**2) / factor**2 / max(1, d - 1))
+        signs /= (factor * math.sqrt(d)).astype(np.float32)[:, None]
+        margin = CONFIDENCE * np.sqrt(np.maximum(0, 1 - factor**2) / factor**2 / max(1, d - 1)) + ROUNDING
         keys, own, table = np.stack(rows["keys"]), rows["own"].to_numpy(), rows["table"].iloc[0]
         across = own.min() != own.max()
         copies, ids = rows["copies"].to_numpy(), rows["id"].to_numpy()
         partners, root = np.zeros(n, dtype=np.int64), np.arange(n)
         for start in range(0, n, STRIP):
             strip = slice(start, start + STRIP)
-            estimate = signs[strip] @ turned.T / math.sqrt(d) / factor[strip, None]
-            likely = estimate + margin[strip, None] >= threshold
+            # Each side's code estimates the cosine; a pair is checked when either bound allows it, so both see the same links.
+            likely = signs[strip] @ turned.T >= (threshold - margin[strip, None]).astype(np.float32)
+            likely |= turned[strip] @ signs.T >= (threshold - margin).astype(np.float32)
             likely &= np.arange(n)[strip, None] != np.arange(n)
             if across:  # pairs within a part are found in its own group
                 likely &= own[strip, None] != own
@@ -110,7 +115,8 @@ def linked_vectors(
     or hold null or non-finite components, link with nothing; vectors of
     different lengths do not link.  Repeated rows are linked copies.
     """
-    rows = vectors.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.col(vector_col).cast("array<double>").alias("vector"))
+    held = "array<float>" if dict(vectors.dtypes)[vector_col] == "array<float>" else "array<double>"
+    rows = vectors.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.col(vector_col).cast(held).alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0), F.lit(False))
     distinct = rows.where(usable).groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))

@@ -27,6 +27,7 @@ from statura.sources.tables import read_table
 from statura.sources.workdir import fresh_dir, staged
 
 ARCHIVE_BYTES = 1 << 30
+READ_BYTES = 1 << 26  # compressed records read by one task
 INDEX_ENTRIES = 1 << 18  # intended number of captures merged by one task
 UNKNOWN_TIME = "1970-01-01T00:00:00Z"
 ENTRY = "url_key string, captured_at string, id long, archive string, offset long, length long"
@@ -183,7 +184,9 @@ def read_archives(index: DataFrame) -> DataFrame:
             frame = pd.DataFrame(found, columns=["id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "html"])
             yield frame.astype({"id": "Int64", "refers_to": "Int64"})
 
-    in_file_order = index.select("archive", "offset", "length").repartition("archive").sortWithinPartitions("archive", "offset")
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-size // READ_BYTES))
+    in_file_order = index.select("archive", "offset", "length").repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset")
     return in_file_order.mapInPandas(read, "id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, html string")
 
 

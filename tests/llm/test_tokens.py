@@ -128,3 +128,16 @@ def test_token_files_are_read_back_by_key(spark, scratch_dir, tokenizer_dir):
         found |= {i: ids.tolist() for i in [*range(0, 80, 7), 5, 6] if (ids := shard.ids(i)) is not None}
     assert 5 not in found and found[21] == encoder.encode("word", 2).tolist()
     assert token_shards.read_shards(token_shards.write_shards(table.limit(0), f"{scratch_dir}/none", path, 2)).count() == 0
+
+
+def test_word_ids_equal_the_library_in_all_scripts():
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    library, encoder, rng = Tokenizer.from_file(path), TextEncoder(path), random.Random(8)
+    library.encode_special_tokens = True
+    scripts = [(32, 127), (160, 592), (768, 832), (880, 1536), (2304, 3584), (4352, 4608), (12352, 12544), (64285, 64336)]
+    texts = ["\u098f\u099f\u09be \u09b9\u09af\u09bc, \u09a4\u09be\u0987", "\u09df, \u0958.", " a  b \n c ", "x ", " "]
+    for _ in range(3000):
+        script = range(*rng.choice(scripts))
+        texts.append("".join(chr(rng.choice([*rng.sample(script, 3), 32, 44, 10])) for _ in range(12)))
+    for text in texts:
+        assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, text
