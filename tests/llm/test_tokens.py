@@ -18,11 +18,6 @@ ALPHABET = list("aab  \n\n'''srelltdvmAZ.,!123é") + [chr(c) for c in (9, 11, 13
 ODD = [None, "", " ", "word", "  a  b ", "İstanbul ΣΣ. x", "éİ{$ ΑΣ!? a_b__ don't!!! él***", "<|endoftext|> it's 's", "x" * 3_000, "Ein Satz, der geht.\nNoch einer. " * 3_000, "same", "same"]
 
 
-@pytest.fixture(scope="session")
-def tokenizer_dir():
-    return os.environ["TOKENIZER_DIR"]
-
-
 def texts(n, seed=1):
     draw = random.Random(seed)
     return ["".join(draw.choices(ALPHABET, k=draw.randrange(1, 60))) for _ in range(n)]
