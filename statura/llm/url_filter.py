@@ -1,11 +1,11 @@
 """Judges page URLs by rules and, where no rule fits, by the links between hosts.
 
-Hosts most of whose pages a rule allows are trusted, hosts most of whose pages
-a rule blocks are distrusted.  Trust flows along links (a trusted host links
-to good ones), distrust flows against them (who links to a blocked host is
-suspect), both as personalised PageRank over host edges.  A host is blocked
-when distrust makes up at least ``threshold`` of what reaches it; a host that
-neither reaches is allowed.
+Blocked pages make a host distrusted, the other pages of a host that a rule
+names make it trusted, each by their number.  Trust flows along links (a
+trusted host links to good ones), distrust flows against them (who links to a
+blocked host is suspect), both as personalised PageRank over host edges.  A
+host is blocked when distrust makes up more than ``threshold`` of what it has
+and receives; a host that neither reaches is allowed.
 """
 
 from __future__ import annotations
@@ -61,7 +61,7 @@ def longest_rule(rules: list[Rule], host: Column, path: Column) -> Column:
 
 
 def personalised_pagerank(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """Columns ``host`` and ``score`` (summing to 1): where walks that restart at the seeds stay.
+    """Columns ``host`` and ``score`` (summing to the seeds' weight): where walks that restart at the seeds stay.
 
     ``edges`` has src, dst and share (of the walks that leave src), ``seeds``
     host and weight.  The walks go on until less than ``tolerance`` of them
@@ -77,7 +77,7 @@ def personalised_pagerank(edges: DataFrame, seeds: DataFrame, damping: float = 0
         visits, under_way = visits.union(flow), flow.agg(F.sum("score")).first()[0]
     scores = staged(visits.groupBy("host").agg(F.sum("score").alias("score")), "visits")
     total = scores.agg(F.sum("score")).first()[0]
-    return scores.select("host", (F.col("score") / F.lit(total)).alias("score"))
+    return scores.select("host", (F.col("score") * (F.lit(started) / F.lit(total))).alias("score"))
 
 
 def shares(edges: DataFrame) -> DataFrame:
@@ -99,18 +99,16 @@ def judged(pages: DataFrame, rules: list[Rule], threshold: float = 0.5, id_col:
     links = found.select(F.col("host").alias("src"), F.explode(F.regexp_extract_all("html", F.lit(LINK_HOST), 1)).alias("to"))
     edges = links.select("src", lowered(F.col("to")).alias("dst")).where("src not in ('', dst)").groupBy("src", "dst").agg(F.count("*").alias("links"))
     edges = staged(edges, "edges")
-    hosts = found.groupBy("host").agg(
-        F.count("*").alias("pages"), F.count_if(F.col("verdict") == "allow").alias("allowed"), F.count_if(F.col("verdict") == "block").alias("blocked")
-    )
-    hosts = staged(hosts, "hosts")
-    trust = personalised_pagerank(shares(edges), hosts.where("allowed * 2 > pages").select("host", F.col("allowed").alias("weight")))
+    hosts = found.groupBy("host").agg(F.count("*").alias("pages"), F.count("verdict").alias("ruled"), F.count_if(F.col("verdict") == "block").alias("blocked"))
+    hosts = staged(hosts.where("ruled > 0"), "hosts")
+    trust = personalised_pagerank(shares(edges), hosts.where("blocked < pages").select("host", (F.col("pages") - F.col("blocked")).alias("weight")))
     turned = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "links")
-    distrust = personalised_pagerank(shares(turned), hosts.where("blocked * 2 > pages").select("host", F.col("blocked").alias("weight")))
+    distrust = personalised_pagerank(shares(turned), hosts.where("blocked > 0").select("host", F.col("blocked").alias("weight")))
     both = trust.select("host", F.lit(0.0).alias("bad"), F.col("score").alias("good")).union(distrust.select("host", "score", F.lit(0.0)))
     both = both.groupBy("host").agg((F.sum("bad") / (F.sum("bad") + F.sum("good"))).alias("distrust"))
 
     known = found.drop("html").join(staged(both, "distrust"), "host", "left")
-    by_links = F.when(F.col("distrust") >= threshold, "block").otherwise("allow")
+    by_links = F.when(F.col("distrust") > threshold, "block").otherwise("allow")
     return known.select("id", "host", "path", "rule", F.coalesce("verdict", by_links).alias("verdict"), "distrust")
 
 
