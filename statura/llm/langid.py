@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statura.sources.tables import read_table
+from statura.sources.workdir import staged
 
 UNKNOWN = "und"
 BUCKETS = 1 << 15
@@ -186,12 +187,10 @@ def learn_languages(docs: DataFrame, id_col: str, text_col: str, lang_col: str,
 
     Only rows that are ``usable`` and have a language count.
     """
-    labelled = docs.where(usable & F.col(lang_col).isNotNull())
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy(F.col(lang_col).alias("lang")).count().collect()}
     draw = F.pmod(F.xxhash64(F.col(id_col), F.lit(7)), F.lit(1_000_000)) / 1_000_000
-    wanted = F.lit(False)
-    for lang, n in sizes.items():
-        wanted |= (F.col(lang_col) == lang) & (draw < per_language / n)
+    columns = F.col(id_col).cast("string").alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), draw.alias("draw")
+    labelled = docs.where(usable & F.col(lang_col).isNotNull()).select(*columns)
+    sizes = staged(labelled.groupBy("lang").agg(F.count("*").alias("n")), "languages")
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -199,23 +198,19 @@ def learn_languages(docs: DataFrame, id_col: str, text_col: str, lang_col: str,
             out = batch[["id", "lang"]].assign(rows=[r.astype(np.int32) for r, _ in found], counts=[c.astype(np.int32) for _, c in found])
             yield out[[len(r) > 0 for r, _ in found]]
 
-    rows = labelled.where(wanted).select(F.col(id_col).cast("string").alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    rows = labelled.join(sizes, "lang").where(F.col("draw") < per_language / F.col("n")).select("id", "lang", "text")
     return train(rows.mapInPandas(counted, "id string, lang string, rows array<int>, counts array<int>").toPandas())
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred``, ``score`` and ``accepted`` in place of ``text``."""
+    """``docs`` with ``lang_pred``, ``score`` and ``accepted`` in place of ``text``; only texts go to Python."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # one row per hash bucket, whatever the corpus
-    schema = docs.drop("text").schema.add("lang_pred", "string").add("score", "double").add("accepted", "boolean")
 
-    def predicted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [shared.value.judge(t) for t in batch["text"]]
-            scores = np.array([s for _, s, _ in found], dtype=np.float64)
-            accepted = np.array([a for _, _, a in found], dtype=bool)
-            yield batch.drop(columns="text").assign(lang_pred=[n for n, _, _ in found], score=scores, accepted=accepted)
+    @F.pandas_udf("lang_pred string, score double, accepted boolean")
+    def judged(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([shared.value.judge(t) for t in texts], columns=["lang_pred", "score", "accepted"])
 
-    return docs.mapInPandas(predicted, schema)
+    return docs.withColumn("text", judged("text")).select(*docs.drop("text").columns, "text.*")
 
 
 def taught(id_col: str = "doc_id") -> Column:
