@@ -11,7 +11,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from statura.plans import person_reports, station_reports
+from statura.plans import feed_reports, person_reports, station_reports
 from statura.streaming import stations
 from statura.streaming.common import READINGS_SCHEMA, landing_stream, run_until_drained
 
@@ -79,6 +79,15 @@ def test_station_values_solve_the_least_squares_problem(spark, scratch_dir, seed
     assert set(got) == set(names)
 
 
+def test_sessions_end_with_a_pause_of_over_an_hour(spark, scratch_dir):
+    times = {"a": [0.9, 1.1, 2.1, 3.2, 3.3, 9], "b": [0, 1, 2, 3, 4.5], None: [0, 5]}
+    readings = [reading(i, i, s, None if hour == 9 else 170 + int(hour), hour) for i, (s, hour) in enumerate((s, h) for s, hours in times.items() for h in hours)]
+    readings += [reading(0, 0, "a", 170, 0.9, 40)] * 2  # delivered again
+    write(spark, scratch_dir, readings=readings)
+    got = [((r.started_at.timestamp() - T0.timestamp()) / 3600, r.readings, r.mean_height) for r in feed_reports.station_sessions(spark, scratch_dir).orderBy("station", "started_at").collect()]
+    assert got == [(0.9, 3, 171), (3.2, 2, 173), (9, 1, None), (0, 4, 171.5), (4.5, 1, 174)]
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_periods_cost_least(seed):
     rng = random.Random(seed)
