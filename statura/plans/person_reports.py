@@ -110,3 +110,35 @@ l AS (SELECT days, count(*) AS n, count(*) FILTER (again) AS remeasured FROM d G
 r AS (SELECT days, CAST(sum(n) OVER (ORDER BY days DESC) AS BIGINT) AS at_risk, remeasured FROM l)
 SELECT days, at_risk, remeasured, product(1 - remeasured / at_risk) OVER (ORDER BY days) AS waiting_share FROM r WHERE remeasured > 0
 """
+
+
+def persons_shared_by_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many persons each two sites both measured, and their share of the smaller site's persons.
+
+    Shows which sites can be compared on the same persons.  Persons are first
+    counted by the set of sites they visited, so pairs are formed once per
+    distinct set.  Rows without a site count nowhere; pairs of sites without
+    a common person have no row.
+    """
+    people = read_table(spark, data_dir, "people", ["id", "site"]).where("site IS NOT NULL")
+    visited = people.groupBy("id").agg(F.array_sort(F.collect_set("site")).alias("sites"))  # at most one entry per site
+    sets = visited.groupBy("sites").agg(F.count("*").alias("persons"))
+    firsts = sets.select("sites", "persons", F.posexplode("sites").alias("place", "site_a"))
+    later = F.slice("sites", F.col("place") + 1, F.size("sites"))  # a site with itself gives all its persons
+    counts = firsts.select("site_a", F.explode(later).alias("site_b"), "persons").groupBy("site_a", "site_b").agg(F.sum("persons").alias("persons"))
+    counts = staged(counts, "shared-persons")
+    sizes = counts.where("site_a = site_b")
+    pairs = counts.where("site_a < site_b").withColumnRenamed("persons", "shared")
+    for side in ("site_a", "site_b"):
+        pairs = pairs.join(sizes.select(side, F.col("persons").alias(f"persons_{side[-1]}")), side)
+    smaller = F.least("persons_a", "persons_b")
+    return pairs.select("site_a", "site_b", "persons_a", "persons_b", "shared", (F.col("shared") / smaller).alias("share_of_smaller"))
+
+
+PERSONS_SHARED_BY_SITES_SQL = """
+WITH v AS (SELECT DISTINCT id, site FROM people WHERE site IS NOT NULL),
+n AS (SELECT site, count(*) AS persons FROM v GROUP BY site),
+s AS (SELECT a.site AS site_a, b.site AS site_b, count(*) AS shared FROM v a JOIN v b ON a.id = b.id AND a.site < b.site GROUP BY ALL)
+SELECT site_a, site_b, x.persons AS persons_a, y.persons AS persons_b, shared, shared / least(x.persons, y.persons) AS share_of_smaller
+FROM s JOIN n x ON x.site = site_a JOIN n y ON y.site = site_b
+"""

@@ -47,9 +47,17 @@ def test_gap_without_one_gender_is_null(spark, scratch_dir):
     assert [tuple(r) for r in person_reports.gender_gap_interval(spark, scratch_dir).collect()] == [(1, None, None, None)]
 
 
+def test_pairs_of_sites_count_each_common_person_once(spark, scratch_dir):
+    visits = [(1, "a"), (1, "b"), (1, "b"), (1, "c"), (2, "b"), (2, "a"), (3, "b"), (3, None), (4, "d"), (5, "")]
+    write(spark, scratch_dir, [(person, "M", None, site, None) for person, site in visits])
+    got = person_reports.persons_shared_by_sites(spark, scratch_dir).collect()
+    assert sorted(map(tuple, got)) == [("a", "b", 2, 3, 2, 1.0), ("a", "c", 2, 1, 1, 1.0), ("b", "c", 3, 1, 1, 1.0)]
+
+
 def test_waits_without_rows(spark, scratch_dir):
     write(spark, scratch_dir)
     assert person_reports.time_to_remeasurement(spark, scratch_dir).collect() == []
+    assert person_reports.persons_shared_by_sites(spark, scratch_dir).collect() == []
     assert station_reports.station_person_effects(spark, scratch_dir).collect() == []
     assert station_reports.station_change_points(spark, scratch_dir).collect() == []
 
