@@ -12,8 +12,9 @@ import numpy as np
 import pytest
 
 from statura.plans import feed_reports, person_reports, station_reports
+from statura.sources import snapshot
 from statura.streaming import stations
-from statura.streaming.common import READINGS_SCHEMA, landing_stream, run_until_drained
+from statura.streaming.common import READINGS_SCHEMA, landing_stream, run_until_drained, start_query
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 PEOPLE = "id long, gender string, height int, site string, measured_at timestamp"
@@ -169,3 +170,18 @@ def test_matches_are_found_once_whichever_side_comes_first(spark, scratch_dir):
     seen = [sorted((r.reading_id, r.survey_height, r.difference) for r in spark.read.parquet(out).collect()) for _ in _drain_in_two_parts(spark, landing, arrivals, READINGS_SCHEMA, run)]
     assert seen[0] == [(1, 178, 2), (3, 177, 4), (3, 178, 3)]
     assert seen[1] == [*seen[0], (4, 160, 839)]
+
+
+def test_a_micro_batch_joins_only_rows_that_can_still_match(spark, scratch_dir):
+    days = range(0, 60, 10)
+    landing, surveyed, out, ck = (f"{scratch_dir}/{name}" for name in ("landing", "people", "out", "ck"))
+    for day in days:
+        again = [reading(day, day, "s", 180, 24 * day, 24 * day + 30)]  # a repeated delivery
+        spark.createDataFrame([reading(day, day, "s", 180, 24 * day, 24 * day + 1), *again], READINGS_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        spark.createDataFrame([(day, "M", 178, "x", at(24 * day + 12))], PEOPLE).coalesce(1).write.mode("append").parquet(surveyed)
+    sides = landing_stream(spark, landing, READINGS_SCHEMA), landing_stream(spark, surveyed, spark.createDataFrame([], PEOPLE).schema)
+    query = start_query(stations.survey_matches(*sides, out, ck).trigger(availableNow=True))
+    query.awaitTermination()
+    assert not any(progress.stateOperators for progress in query.recentProgress)  # a state store looks up every row by itself
+    assert sorted(r.reading_id for r in stations.read_matches(spark, out).collect()) == list(days)
+    assert sorted(r.person_id for r in snapshot.read_current(spark, f"{ck}/unmatched").collect()) == [40, 40, 50, 50]
