@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from statura.plans import combined_reports, csv_files, feed_reports, line_reports, mean_states, model_checks, people_reports, people_tables
+from statura.sources import split_write
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -102,3 +104,13 @@ def test_site_drift_scans_people_once(spark, small_dir):
 def test_survey_heights_of_a_person_stay_in_rows_of_their_own(spark, small_dir):
     p = plan(combined_reports.station_bias_against_survey(spark, small_dir))
     assert "collect_set" not in p and "Window" in p
+
+
+def test_rows_and_quarantine_are_written_without_a_sort(spark, scratch_dir):
+    tagged = spark.range(10).selectExpr("id", "id % 3 = 0 AS ok")
+    split_write.write_rows_and_quarantine(tagged, "ok", f"{scratch_dir}/split")
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    done = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [p for i in range(done.size()) if f"{scratch_dir}/split" in (p := done.apply(i).physicalPlanDescription())]
+    assert plans and not any("Sort" in p for p in plans)  # a sort holds all rows of a task in memory
+    assert {r.kind: r.n for r in spark.read.parquet(f"{scratch_dir}/split").groupBy("kind").agg(F.count("*").alias("n")).collect()} == {"rows": 4, "quarantine": 6}
