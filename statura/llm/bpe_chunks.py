@@ -14,16 +14,18 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
 
 from statura.llm.byte_pairs import SPLIT_PATTERN, byte_encoding
 from statura.sources.tables import read_table
@@ -32,6 +34,7 @@ from statura.sources.workdir import staged
 CHUNK = 1 << 16  # characters of a long text encoded by one task at a time
 OVERLAP = 256
 LOOKAHEAD = 2  # characters after a piece that can still change where it ends
+ROWS = 256  # short texts that a worker process holds as Python objects at a time
 MAX_PIECES = 1 << 18  # pieces remembered per worker process; then the memory starts afresh
 
 
@@ -106,6 +109,16 @@ def piece_encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
+def with_binary(batches: Iterator[pa.RecordBatch], source: str, out: str, convert: Callable) -> Iterator[pa.RecordBatch]:
+    """The rows with ``out``, the converted values of the column ``source``, a few rows at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS):
+            rows = batch.slice(at, ROWS)
+            made = pa.array([convert(value) for value in rows.column(source).to_pylist()], pa.binary())
+            kept = [name for name in rows.schema.names if name != out]
+            yield pa.RecordBatch.from_arrays([*map(rows.column, kept), made], [*kept, out])
+
+
 def encoded(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text", chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
     """Columns ``id`` and ``ids`` (little-endian 32-bit integers) for every document.
 
@@ -116,10 +129,9 @@ def encoded(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col:
     key = rows.schema["id"].dataType.simpleString()
     length = F.char_length("text")
 
-    def short(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = piece_encoder(ranks_path).encode
-        for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "ids": [encode(t) for t in batch["text"]]})
+    def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in with_binary(batches, "text", "ids", piece_encoder(ranks_path).encode):
+            yield batch.select(["id", "ids"])
 
     def chunks_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in (row for batch in batches for row in batch.itertuples(index=False)):
@@ -142,18 +154,18 @@ def encoded(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col:
     cut = texts.mapInPandas(chunks_of, f"id {key}, at long, start long, text string")
     parts = cut.repartition("at", "start").mapInPandas(long, f"id {key}, at long, start long, text string, bounds array<long>, offsets array<long>, ids binary")
     stitched = parts.groupBy("at").applyInPandas(whole, f"id {key}, ids binary")
-    return rows.where(length <= chunk).select("id", "text").mapInPandas(short, f"id {key}, ids binary").unionByName(stitched)
+    return rows.where(length <= chunk).select("id", "text").mapInArrow(short, f"id {key}, ids binary").unionByName(stitched)
 
 
 def decoded(texts: DataFrame, ranks_path: str) -> DataFrame:
     """``texts`` with ``bytes``, the concatenated bytes of the tokens in ``ids``."""
 
-    @F.pandas_udf("binary")
-    def join(ids: pd.Series) -> pd.Series:
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = byte_encoding(ranks_path).decode_bytes
-        return ids.map(lambda packed: decode(np.frombuffer(packed, "<u4").tolist()))
+        return with_binary(batches, "ids", "bytes", lambda packed: decode(np.frombuffer(packed, "<u4").tolist()))
 
-    return texts.withColumn("bytes", join("ids"))
+    kept = [field for field in texts.schema.fields if field.name != "bytes"]
+    return texts.mapInArrow(join, StructType(kept).add("bytes", BinaryType()))
 
 
 def document_token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
