Height history: one shuffle by person for all its steps

Symptom: person_height_history read and shuffled every measurement several times: 25.0 million rows read and 666 MB shuffled for 3.4 million measurements.
Evidence: each of its three looks at earlier values dealt all rows out by ranges, ran its input twice to find them, staged the rows and read them back twice.
Fix: measurements are staged once; ordinary persons' rows are shuffled once by person, and only persons with over 100,000 measurements are dealt out by time.
Effect: at 1 GB of input CPU 1133 -> 436 s, shuffle 6.78 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 1.82 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 570 -> 369 MB; at 6 GB of input CPU 4570 -> 1581 s, shuffle 40.96 -> 6.98 GB, spill 0.00 -> 0.00 GB, read 27.28 -> 10.93 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 973 -> 458 s, shuffle 6.78 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 1.82 GB, longest task 7 -> 16 s, peak JVM execution memory of a task 570 -> 369 MB.

@@ -105,14 +105,21 @@ def _positioned(tagged: DataFrame, position: str) -> DataFrame:
     )
 
 
-def with_value_before(df: DataFrame, key: str, order: Sequence[Column], value: str, before: str = "before") -> DataFrame:
+def with_value_before(df: DataFrame, key: str, order: Sequence[Column], value: str, before: str = "before", split_keys: bool = True) -> DataFrame:
     """Every row with the last ``value`` that is not NULL among the earlier rows of its key.
 
     ``order`` is ascending with NULLs first.  The rows are dealt out by ranges
     of key and order, and each range is looked at alone; where a key goes on
     from one range to the next, a table of at most one row per range brings the
     value along.
+
+    Where no key has many rows, ``split_keys=False`` keeps those of a key
+    together.  Nothing is staged then, and further steps per key need no
+    shuffle of their own.
     """
+    if not split_keys:
+        earlier = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(before, F.last(value, ignorenulls=True).over(earlier))
     ranges = staged(df.repartitionByRange(key, *order).withColumn(_PART, F.spark_partition_id()), "ranges")
     inside = Window.partitionBy(_PART, key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     at = F.when(F.col(value).isNotNull(), F.struct(*order))

@@ -15,26 +15,43 @@ from statura.sources.workdir import fresh_dir, staged
 USABLE = "height BETWEEN 100 AND 250"
 
 
-def person_height_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def height_periods(measured: DataFrame, split_persons: bool) -> DataFrame:
+    """Periods of unchanged height from rows of person_id, height and measured_at.
+
+    ``split_persons`` spreads the rows of one person over tasks by time.
+    Otherwise one shuffle and two sorts do: structs are aggregated in sorted
+    order, the order that the steps after them need too.
+    """
+    in_time = [F.col("measured_at")]
+    rows = measured if split_persons else measured.repartition("person_id")
+    rows = rows.groupBy("person_id", "measured_at").agg(F.max(F.struct("height")).alias("top")).select("person_id", "measured_at", "top.height")
+    changes = with_value_before(rows, "person_id", in_time, "height", "last_height", split_persons)
+    changes = changes.withColumn("start", F.when(~F.col("height").eqNullSafe(F.col("last_height")), F.col("measured_at")))
+    runs = with_value_before(changes, "person_id", in_time, "start", "started", split_persons).withColumn("valid_from", F.coalesce("start", "started"))
+    latest_first = (-F.unix_micros("valid_from")).alias("latest_first")
+    periods = runs.groupBy("person_id", latest_first).agg(F.max(F.struct("valid_from", "height")).alias("run"), F.count("*").alias("measurements"))
+    periods = periods.select("person_id", "latest_first", "run.*", "measurements")
+    history = with_value_before(periods, "person_id", [F.col("latest_first")], "valid_from", "valid_to", split_persons)
+    return history.select("person_id", "valid_from", "valid_to", "height", "measurements")
+
+
+def person_height_history(spark: SparkSession, data_dir: str, out_dir: str | None = None, most_rows: int = 100_000) -> DataFrame:
     """Periods of unchanged height per person, from survey and station measurements.
 
     ``valid_to`` is the start of the person's next period, NULL for the last
     one.  Measurements of a person at the same time count as one, with the
-    greatest height; a reading is its first delivery.  Persons with very many
-    measurements are split over tasks by time.
+    greatest height; a reading is its first delivery.  Persons with more than
+    ``most_rows`` measurements are split over tasks by time.
     """
     people = read_table(spark, data_dir, "people", ["id", "height", "measured_at"]).withColumnRenamed("id", "person_id")
     readings = first_deliveries(read_table(spark, data_dir, "height_readings", ["reading_id", "person_id", "height", "measured_at", "received_at"]))
     measured = people.unionByName(readings.select(people.columns)).where(USABLE).where("measured_at IS NOT NULL")
-    measured = measured.groupBy("person_id", "measured_at").agg(F.max("height").alias("height"))
+    measured = staged(measured, "measurements")
+    often = staged(measured.groupBy("person_id").agg(F.count("*").alias("n")).where(F.col("n") > most_rows).select("person_id"), "measured-often")
 
-    in_time = [F.col("measured_at")]
-    changes = with_value_before(measured, "person_id", in_time, "height", "last_height")
-    changes = changes.withColumn("start", F.when(~F.col("height").eqNullSafe(F.col("last_height")), F.col("measured_at")))
-    runs = with_value_before(changes, "person_id", in_time, "start", "started").withColumn("valid_from", F.coalesce("start", "started"))
-    periods = runs.groupBy("person_id", "valid_from").agg(F.max("height").alias("height"), F.count("*").alias("measurements"))
-    history = with_value_before(periods, "person_id", [-F.unix_micros("valid_from")], "valid_from", "valid_to")
-    history = history.select("person_id", "valid_from", "valid_to", "height", "measurements")
+    history = height_periods(measured.join(often, "person_id", "left_anti"), split_persons=False)
+    if not often.isEmpty():
+        history = history.unionByName(height_periods(measured.join(often, "person_id", "left_semi"), split_persons=True))
     out = out_dir or fresh_dir(spark, "height-history")
     history.write.parquet(out)
     return spark.read.schema(history.schema).parquet(out)

@@ -43,6 +43,22 @@ def test_history_joins_runs_over_both_sources(spark, scratch_dir):
     assert found == [(1, t(0), t(5), 180, 2), (1, t(5), t(9), 181, 1), (1, t(9), None, 180, 1), (3, t(4), None, 160, 1)]
 
 
+def test_history_is_the_same_however_persons_are_split(spark, scratch_dir):
+    rng = random.Random(3)
+    rows = [(1 if i % 3 else i % 40, "M", rng.choice([None, 99, 170, 171]), "a", at(rng.randrange(400))) for i in range(900)]
+    write(spark, scratch_dir, rows, [reading(i, i % 9, "s", rng.choice([170, 171]), rng.randrange(400)) for i in range(100)])
+    whole, split = (person_reports.person_height_history(spark, scratch_dir, most_rows=n).collect() for n in (10_000, 50))
+    assert len(whole) > 200 and sorted(map(str, whole)) == sorted(map(str, split))
+
+
+def test_history_of_ordinary_persons_takes_one_shuffle_and_two_sorts(spark):
+    rows = spark.createDataFrame([(1, 180, at(0)), (None, 170, at(1)), (None, 170, at(2))], "person_id long, height int, measured_at timestamp")
+    periods = person_reports.height_periods(rows, split_persons=False)
+    plan = periods._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Exchange"), plan.count(" Sort ["), plan.count("HashAggregate")) == (1, 2, 0)
+    assert sorted((r.person_id or 0, r.height, r.measurements) for r in periods.collect()) == [(0, 170, 2), (1, 180, 1)]
+
+
 def test_gap_without_one_gender_is_null(spark, scratch_dir):
     write(spark, scratch_dir, [(1, "M", 180, "a", at(0)), (2, "m", 150, "a", at(0)), (3, None, 150, "a", at(0))])
     assert [tuple(r) for r in person_reports.gender_gap_interval(spark, scratch_dir).collect()] == [(1, None, None, None)]
