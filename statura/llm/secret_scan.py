Secret scan: search for the names of secrets before their pattern

Symptom: op9_secret_scan took 491 CPU seconds per GB, 468 of them in Python.
Evidence: timed alone, the pattern of assigned passwords took most of each text's time and ran three times, though under 2% of the texts name a secret; counting character pairs text by text cost more than the pairs.
Fix: the pattern runs only where a plain search finds such a name, short words skip the patterns of long keys, and pairs are counted for 64 thousand characters at a time.
Effect: at 0.6 GB of input CPU 536 -> 300 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3523 -> 1668 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 59 -> 26 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 228 -> 148 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -24,6 +24,7 @@ from statura.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
+ASSIGNED = ("password", "passwd", "secret", "token", "api_key", "apikey")  # every match of ASSIGN begins with one of them, in any case
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 LONG = 20  # characters of a string that may be a key
@@ -34,14 +35,21 @@ DIGIT = re.compile(r"[0-9]")
 
 SMOOTHING = 0.5
 MIN_PER_CHARACTER = 1.0  # log-likelihood ratio, in nats
+COUNTED_AT_ONCE = 1 << 16  # characters of text whose strings are counted together
 MIN_DISTINCT = 8  # different characters; rules such as ------ are no secrets
 
 Span = tuple[int, int, str]
 
 
+def assignments(text: str) -> list[re.Match]:
+    """Matches of ``ASSIGN``; a plain search for the names spares most texts the much slower pattern."""
+    lower = text.lower()
+    return [*ASSIGN.finditer(text)] if any(name in lower for name in ASSIGNED) else []
+
+
 def base_spans(text: str) -> list[Span]:
     """Pattern matches as (start, end, kind) in code points."""
-    found = [(*m.span(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+    found = [(*m.span(), "assign") for m in assignments(text) if len(m[2]) >= 6]
     found += [(*m.span(), "access") for m in ACCESS.finditer(text)]
     return found + [(*m.span(), "hex") for m in HEX.finditer(text)]
 
@@ -126,17 +134,39 @@ def random_spans(text: str, table: np.ndarray, known: list[Span]) -> list[Span]:
     return found
 
 
+def sample_strings(text: str) -> tuple[list[str], list[str]]:
+    """The strings of a text that patterns find, and its ordinary words."""
+    assigned, words = assignments(text), WORDS.findall(text)
+    if not assigned and max(map(len, words), default=0) < LONG:  # too short for access keys and hexadecimal strings
+        return [], words
+    values = [m[2] for m in assigned if len(m[2]) >= 6] + ACCESS.findall(text) + HEX.findall(text)
+    rest = ASSIGN.sub(" ", text) if assigned else text
+    words = WORDS.findall(HEX.sub(" ", ACCESS.sub(" ", rest)))
+    return values, [w for w in words if len(w) < LONG or not DIGIT.search(w)]
+
+
 def learn_strings(docs: DataFrame, text_col: str) -> np.ndarray:
     """The ratio table, from the strings of all documents."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tables = {True: np.zeros((128, 128), dtype=np.int64), False: np.zeros((128, 128), dtype=np.int64)}
+        strings, size = {True: [], False: []}, 0
+
+        def count() -> None:
+            for secret, found in strings.items():
+                tables[secret] += transitions(found)
+                found.clear()
+
         for batch in batches:
             for text in batch["text"].dropna():
-                values = [m[2] for m in ASSIGN.finditer(text) if len(m[2]) >= 6] + ACCESS.findall(text) + HEX.findall(text)
-                tables[True] += transitions(values)
-                words = WORDS.findall(HEX.sub(" ", ACCESS.sub(" ", ASSIGN.sub(" ", text))))
-                tables[False] += transitions([w for w in words if len(w) < LONG or not DIGIT.search(w)])
+                values, words = sample_strings(text)
+                strings[True] += values
+                strings[False] += words
+                size += len(text)
+                if size >= COUNTED_AT_ONCE:
+                    count()
+                    size = 0
+        count()
         for secret, table in tables.items():
             a, b = np.nonzero(table)
             yield pd.DataFrame({"secret": secret, "a": a, "b": b, "n": table[a, b]})
